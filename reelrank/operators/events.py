@@ -39,13 +39,13 @@ def _split(lines: DataFrame) -> DataFrame:
 def parse_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse filtered lines into (accepted, rejects).
 
-    ``accepted``: the input columns other than ``value`` plus ``uid int, mid int,
-    rating double, event_time``.  Decimal ratings are accepted and fields after the third
-    are ignored (the fourth, when an integer, gives the event time).  ``rejects``: the
+    ``accepted``: the input columns plus ``uid int, mid int, rating double, event_time``.
+    Decimal ratings are accepted and fields after the third are ignored (the fourth, when an
+    integer, gives the event time).  ``rejects``: the
     input columns plus ``reason``.  The two frames partition the input.
     """
     parts = _split(lines).withColumn("_reason", L.reject_reason(F.col("_parts")))
-    keep = [c for c in lines.columns if c != "value"]
+    keep = list(lines.columns)
     received = F.col("received_at") if "received_at" in lines.columns else F.lit(None).cast("timestamp")
     accepted = parts.where(F.col("_reason").isNull()).select(
         *keep,
