@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 SEPARATOR = "::"
 # Field grammar: integers are ASCII digits with an optional sign; a rating may add a
 # decimal part of at least one digit.  No white space or other characters are allowed.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Patterns end with \z (end of input), since Java's $ also matches before a final newline.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# A whole well-formed line: uid::mid::rating, then optionally '::' and anything at all.
+LINE_PATTERN = r"(?s)^[+-]?[0-9]+::[+-]?[0-9]+::[+-]?[0-9]+(\.[0-9]+)?(::.*)?\z"
+# Fields beyond the fourth are never read, so the split stops there.
+MAX_FIELDS = 5
 # Largest accepted epoch second for an event time: 9999-12-31 23:59:59 UTC.
 MAX_EPOCH_SECONDS = 253402300799
 
 
 def fields(value: Column) -> Column:
-    """The line split at every separator, trailing empty fields kept."""
-    return F.split(value, SEPARATOR, -1)
+    """The first four fields of the line (the rest stays in a fifth element); empty fields kept."""
+    return F.split(value, SEPARATOR, MAX_FIELDS)
 
 
 def field(parts: Column, i: int) -> Column:
@@ -46,16 +51,27 @@ def event_time(parts: Column, received_at: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(secs)).otherwise(received_at)
 
 
-def reject_reason(parts: Column) -> Column:
+def well_formed(value: Column, parts: Column) -> Column:
+    """The line parses: one anchored match of the whole line, then the 32-bit range checks."""
+    return (
+        value.rlike(LINE_PATTERN)
+        & field(parts, 1).try_cast("int").isNotNull()
+        & field(parts, 2).try_cast("int").isNotNull()
+    )
+
+
+def reject_reason(value: Column, parts: Column) -> Column:
     """Why a line cannot be parsed, or NULL when it parses.
 
     The first that applies: 'missing_field' (fewer than three fields, or one of the first
-    three empty), 'bad_uid', 'bad_mid', 'bad_rating'.
+    three empty), 'bad_uid', 'bad_mid', 'bad_rating'.  Well-formed lines are recognised by
+    one regular-expression match; the per-field checks run only for the rest.
     """
     f1, f2, f3 = field(parts, 1), field(parts, 2), field(parts, 3)
     missing = (F.size(parts) < 3) | (f1 == "") | (f2 == "") | (f3 == "")
     return (
-        F.when(missing, F.lit("missing_field"))
+        F.when(well_formed(value, parts), F.lit(None).cast("string"))
+        .when(missing, F.lit("missing_field"))
         .when(int32_field(f1).isNull(), F.lit("bad_uid"))
         .when(int32_field(f2).isNull(), F.lit("bad_mid"))
         .when(rating_field(f3).isNull(), F.lit("bad_rating"))

@@ -44,14 +44,14 @@ def parse_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     integer, gives the event time).  ``rejects``: the
     input columns plus ``reason``.  The two frames partition the input.
     """
-    parts = _split(lines).withColumn("_reason", L.reject_reason(F.col("_parts")))
+    parts = _split(lines).withColumn("_reason", L.reject_reason(F.col("value"), F.col("_parts")))
     keep = list(lines.columns)
     received = F.col("received_at") if "received_at" in lines.columns else F.lit(None).cast("timestamp")
     accepted = parts.where(F.col("_reason").isNull()).select(
         *keep,
-        L.int32_field(L.field(F.col("_parts"), 1)).alias("uid"),
-        L.int32_field(L.field(F.col("_parts"), 2)).alias("mid"),
-        L.rating_field(L.field(F.col("_parts"), 3)).alias("rating"),
+        L.field(F.col("_parts"), 1).try_cast("int").alias("uid"),
+        L.field(F.col("_parts"), 2).try_cast("int").alias("mid"),
+        L.field(F.col("_parts"), 3).try_cast("double").alias("rating"),
         L.event_time(F.col("_parts"), received).alias("event_time"),
     )
     rejects = parts.where(F.col("_reason").isNotNull()).select(*lines.columns, F.col("_reason").alias("reason"))

@@ -168,25 +168,34 @@ def recommend_from_best_rated(ratings: DataFrame, nearest: DataFrame) -> DataFra
     )
 
 
-def item_cf_recommend(ratings: DataFrame, neighbours: DataFrame, n: int = 5) -> DataFrame:
+def item_cf_recommend(ratings: DataFrame, neighbours: DataFrame, n: int = 5,
+                      broadcast_edges: int = 2_000_000) -> DataFrame:
     """Item-based CF scores: top ``n`` unrated movies per user.
 
     For candidate movie i and user u, J = movies u rated among i's neighbours;
-    score = sum_J s(i,j) r(u,j) / sum_J s(i,j).  The neighbour edges (k per movie) join the
-    ratings on the neighbour j, partial sums are aggregated per (uid, i), rated candidates
-    are anti-joined away, and a ``row_number`` window keeps the top n.
+    score = sum_J s(i,j) r(u,j) / sum_J s(i,j).
+
+    Each rating (u, j) meets every edge i -> j, so a hub movie that sits in many neighbour
+    lists multiplies its ratings.  To keep that expansion out of the shuffle, the ratings
+    are hash-partitioned by user once, the edge table (k rows per movie, counted first and
+    broadcast only below ``broadcast_edges`` rows) joins map-side, and the user's own
+    ratings enter the same aggregation as a flag, so scoring, the "already rated" filter and
+    the per-user top n all run on the user partitioning without another exchange.
     """
     r = ratings.select(F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("j"),
-                       F.col("rating").cast("double").alias("r"))
+                       F.col("rating").cast("double").alias("r")).repartition("uid")
     edges = neighbours.select(F.col("mid").cast("int").alias("mid"), F.col("sim_id").cast("int").alias("j"),
                               F.col("similarity").alias("s"))
-    scores = (
-        r.join(edges, "j")
-        .groupBy("uid", "mid")
-        .agg((F.sum(F.col("s") * F.col("r")) / F.sum("s")).alias("rating"))
-    )
-    rated = r.select("uid", F.col("j").alias("mid"))
-    unrated = scores.join(rated, ["uid", "mid"], "left_anti")
+    if edges.count() <= broadcast_edges:
+        edges = F.broadcast(edges)
+    cand = r.join(edges, "j").select("uid", "mid", (F.col("s") * F.col("r")).alias("num"), F.col("s").alias("den"),
+                                     F.lit(False).alias("rated"))
+    own = r.select("uid", F.col("j").alias("mid"), F.lit(0.0).alias("num"), F.lit(0.0).alias("den"),
+                   F.lit(True).alias("rated"))
+    scores = cand.unionByName(own).groupBy("uid", "mid").agg(
+        F.sum("num").alias("num"), F.sum("den").alias("den"), F.max("rated").alias("rated"))
+    unrated = scores.where(~F.col("rated") & (F.col("den") > 0)).select(
+        "uid", "mid", (F.col("num") / F.col("den")).alias("rating"))
     w = Window.partitionBy("uid").orderBy(F.desc("rating"), F.asc("mid"))
     return (
         unrated.withColumn("rank", F.row_number().over(w))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.blocks import blocked_all_pairs, blocked_top_k
+from reelrank.functions.cooccurrence import cosine_neighbours
 
 
 def movie_vectors(movie_factors: DataFrame) -> DataFrame:
@@ -69,25 +70,11 @@ def item_cf_neighbours(ratings: DataFrame, k: int = 10, user_blocks: int | None
     """Item-based CF: the ``k`` most similar movies per movie by cosine over users' ratings.
 
     ``similarity(a, b) = sum_u r(u,a) r(u,b) / (|r(., a)| |r(., b)|)`` over users who rated
-    both, with norms over all raters.  The co-rating sums are a sparse matrix product
-    ``R^T R`` computed blockwise (see ``reelrank.functions.cooccurrence``): users are hashed
-    into user blocks and movies into movie blocks, so neither a heavy user nor a blockbuster
-    movie lands in one task, and no per-user pair list is ever built.
+    both, with norms over all raters; ``n_common`` counts those users.  The co-rating sums are
+    a sparse matrix product ``R^T R`` computed blockwise (``reelrank.functions.cooccurrence``):
+    no per-user pair list is built, and a blockbuster movie or a heavy user is split across
+    tasks by the user blocks.
     """
-    from reelrank.functions.cooccurrence import cooccurrence
-
     r = ratings.select(F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("mid"),
                        F.col("rating").cast("double").alias("rating"))
-    pairs = cooccurrence(r, user_blocks=user_blocks, item_blocks=item_blocks)
-    norms = r.groupBy("mid").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("_n"))
-    scored = (
-        pairs.join(norms.withColumnRenamed("_n", "_na"), "mid")
-        .join(norms.withColumnRenamed("mid", "sim_id").withColumnRenamed("_n", "_nb"), "sim_id")
-        .select("mid", "sim_id", (F.col("dot") / (F.col("_na") * F.col("_nb"))).alias("similarity"), "n_common")
-    )
-    w = Window.partitionBy("mid").orderBy(F.desc("similarity"), F.asc("sim_id"))
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("mid", "sim_id", "similarity", F.col("rank").cast("int").alias("rank"), "n_common")
-    )
+    return cosine_neighbours(r, k, user_blocks=user_blocks, item_blocks=item_blocks)

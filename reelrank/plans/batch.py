@@ -17,7 +17,7 @@ from reelrank.operators import ratings as R
 from reelrank.operators import recommend as C
 from reelrank.operators import similarity as S
 from reelrank.plans import inputs as I
-from reelrank.session import run_folder
+from reelrank.session import ensure_checkpoint_dir, run_folder
 from reelrank.sources import tables as TB
 
 # ---------------------------------------------------------------- shared SQL fragments
@@ -531,9 +531,15 @@ FROM rows_"""
 # ---------------------------------------------------------------- item-based collaborative filtering
 
 
+def _clean_checkpointed(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned ratings materialised once in the shared checkpoint folder (read several times)."""
+    ensure_checkpoint_dir(spark)
+    return I.clean(spark, folder).select("uid", "mid", "rating").checkpoint(eager=True)
+
+
 def item_cf_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 movies per movie by cosine over users' cleaned ratings."""
-    return S.item_cf_neighbours(I.clean(spark, folder), k=10)
+    return S.item_cf_neighbours(_clean_checkpointed(spark, folder), k=10)
 
 
 ITEM_CF_CTE = CLEAN_RATINGS_CTE + """,
@@ -557,7 +563,7 @@ ITEM_CF_NEIGHBOURS_SQL = "WITH " + ITEM_CF_CTE + "\nSELECT mid, sim_id, similari
 
 def item_cf_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 unrated movies per user by similarity-weighted ratings of neighbouring movies."""
-    ratings = I.clean(spark, folder)
+    ratings = _clean_checkpointed(spark, folder)
     return C.item_cf_recommend(ratings, S.item_cf_neighbours(ratings, k=10), n=5)
 
 
