@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.session import ship_package
+
 _CHUNK = 1024
 
 
@@ -94,6 +96,7 @@ def _with_blocks(df: DataFrame, key: str, own: str, own_n: int, other: str, othe
 def _cogroup(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
              left_blocks: int, right_blocks: int, fn, schema: T.StructType,
              extra_k: str | None = None) -> DataFrame:
+    ship_package(left.sparkSession)
     lrep = _with_blocks(left, left_key, "_lb", left_blocks, "_rb", right_blocks, extra_k, "_l")
     rrep = _with_blocks(right, right_key, "_rb", right_blocks, "_lb", left_blocks, None, "_r")
     return lrep.groupBy("_lb", "_rb").cogroup(rrep.groupBy("_lb", "_rb")).applyInPandas(fn, schema)
