@@ -17,7 +17,7 @@ from reelrank.operators import ratings as R
 from reelrank.operators import recommend as C
 from reelrank.operators import similarity as S
 from reelrank.plans import inputs as I
-from reelrank.session import ensure_checkpoint_dir, run_folder
+from reelrank.session import materialize, run_folder
 from reelrank.sources import tables as TB
 
 # ---------------------------------------------------------------- shared SQL fragments
@@ -532,9 +532,8 @@ FROM rows_"""
 
 
 def _clean_checkpointed(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned ratings materialised once in the shared checkpoint folder (read several times)."""
-    ensure_checkpoint_dir(spark)
-    return I.clean(spark, folder).select("uid", "mid", "rating").checkpoint(eager=True)
+    """The cleaned ratings written once to the shared checkpoint folder (read several times)."""
+    return materialize(I.clean(spark, folder).select("uid", "mid", "rating"), "clean-ratings")
 
 
 def item_cf_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,3 +95,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the input only once, and later reads
+    get column pruning and filter pushdown.  Survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import events as E
 from reelrank.streaming.common import (
+    spread,
     minute_id,
     overwrite_partitions,
     path_exists,
@@ -65,7 +66,7 @@ class WindowedRecommender:
         return row[0]
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             self._process(batch, epoch)
         finally:
