@@ -71,12 +71,10 @@ def max_rating_per_user(ratings: DataFrame) -> DataFrame:
 def best_rated_items(ratings: DataFrame, keys: tuple[str, ...] = ("uid",)) -> DataFrame:
     """Every row at its user's maximum rating, ties and repeats kept.
 
-    One window partitioned by the user keys replaces the aggregate-and-join-back of the
-    maximum, so the rows are shuffled once.
+    The per-user maximum is a partially aggregated ``groupBy`` (one row per user, combined
+    map-side), joined back on (keys, rating).  A user holding a large share of the rows only
+    makes one side of that join skewed, which adaptive execution splits, instead of one
+    window partition that a single task must sort.
     """
-    w = Window.partitionBy(*keys)
-    return (
-        ratings.withColumn("_max", F.max("rating").over(w))
-        .where(F.col("rating") == F.col("_max"))
-        .drop("_max")
-    )
+    top = ratings.groupBy(*keys).agg(F.max("rating").alias("_max"))
+    return ratings.join(top, list(keys)).where(F.col("rating") == F.col("_max")).drop("_max")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.blocks import blocked_top_k
+from reelrank.operators.events import best_rated_items
 from reelrank.functions.vectors import dot
 
 
@@ -156,12 +157,7 @@ def recommend_from_best_rated(ratings: DataFrame, nearest: DataFrame) -> DataFra
 
     ``uid, from_mid, mid, rating`` with rating the user's maximum rating.
     """
-    w = Window.partitionBy("uid")
-    best = (
-        ratings.select("uid", "mid", "rating")
-        .withColumn("_max", F.max("rating").over(w))
-        .where(F.col("rating") == F.col("_max"))
-    )
+    best = best_rated_items(ratings.select("uid", "mid", "rating"))
     nb = nearest.select("mid", F.col("sim_id").alias("_nbr"))
     return best.join(nb, "mid").select(
         "uid", F.col("mid").alias("from_mid"), F.col("_nbr").cast("int").alias("mid"), F.col("rating")
@@ -176,18 +172,28 @@ def item_cf_recommend(ratings: DataFrame, neighbours: DataFrame, n: int = 5,
     score = sum_J s(i,j) r(u,j) / sum_J s(i,j).
 
     Each rating (u, j) meets every edge i -> j, so a hub movie that sits in many neighbour
-    lists multiplies its ratings.  To keep that expansion out of the shuffle, the ratings
-    are hash-partitioned by user once, the edge table (k rows per movie, counted first and
-    broadcast only below ``broadcast_edges`` rows) joins map-side, and the user's own
-    ratings enter the same aggregation as a flag, so scoring, the "already rated" filter and
-    the per-user top n all run on the user partitioning without another exchange.
+    lists multiplies its ratings.  The edge table (k rows per movie) is counted and broadcast
+    only below ``broadcast_edges`` rows, so the expansion happens map-side, and the user's own
+    ratings enter the same aggregation as a flag.  Normally the ratings are hash-partitioned
+    by user once and scoring, the "already rated" filter and the per-user top n run on that
+    partitioning without another exchange.  When one user holds more than a task's fair
+    share of the ratings, that user's ratings are salted across tasks by movie and the
+    expansion is pre-aggregated per (user, candidate) before a single shuffle.
     """
     r = ratings.select(F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("j"),
-                       F.col("rating").cast("double").alias("r")).repartition("uid")
+                       F.col("rating").cast("double").alias("r"))
     edges = neighbours.select(F.col("mid").cast("int").alias("mid"), F.col("sim_id").cast("int").alias("j"),
                               F.col("similarity").alias("s"))
     if edges.count() <= broadcast_edges:
         edges = F.broadcast(edges)
+    heavy = _heavy_users(r)
+    if heavy is None:
+        r = r.repartition("uid")
+    else:
+        salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64("j"), F.col("_salts")).cast("int"))
+        r = (r.join(F.broadcast(heavy), "uid", "left").withColumn("_salt", salt)
+             .repartition("uid", "_salt").drop("_salts", "_salt"))
     cand = r.join(edges, "j").select("uid", "mid", (F.col("s") * F.col("r")).alias("num"), F.col("s").alias("den"),
                                      F.lit(False).alias("rated"))
     own = r.select("uid", F.col("j").alias("mid"), F.lit(0.0).alias("num"), F.lit(0.0).alias("den"),
@@ -202,3 +208,22 @@ def item_cf_recommend(ratings: DataFrame, neighbours: DataFrame, n: int = 5,
         .where(F.col("rank") <= n)
         .select("uid", "mid", "rating", F.col("rank").cast("int").alias("rank"))
     )
+
+
+def _heavy_users(ratings: DataFrame, tasks_per_core: int = 4) -> DataFrame | None:
+    """Users holding more than one task's fair share of the ratings, with a salt count each.
+
+    A task's share is ``total / (tasks_per_core x cores)``; at most that many users can exceed
+    it, so the result is small by construction and safe to broadcast.  None when no user does.
+    """
+    spark = ratings.sparkSession
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    per_user = ratings.groupBy("uid").count()
+    stats = per_user.agg(F.sum("count").alias("total"), F.max("count").alias("top")).first()
+    if not stats["total"]:
+        return None
+    share = max(1, -(-int(stats["total"]) // tasks))
+    if int(stats["top"]) <= share:
+        return None
+    return per_user.where(F.col("count") > share).select(
+        "uid", F.ceil(F.col("count") / F.lit(share)).cast("int").alias("_salts"))
