@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.blocks import blocked_top_k
+from reelrank.functions.cooccurrence import TIE_DECIMALS
 from reelrank.operators.events import best_rated_items
 from reelrank.functions.vectors import dot
 
@@ -202,7 +203,7 @@ def item_cf_recommend(ratings: DataFrame, neighbours: DataFrame, n: int = 5,
         F.sum("num").alias("num"), F.sum("den").alias("den"), F.max("rated").alias("rated"))
     unrated = scores.where(~F.col("rated") & (F.col("den") > 0)).select(
         "uid", "mid", (F.col("num") / F.col("den")).alias("rating"))
-    w = Window.partitionBy("uid").orderBy(F.desc("rating"), F.asc("mid"))
+    w = Window.partitionBy("uid").orderBy(F.round("rating", TIE_DECIMALS).desc(), F.asc("mid"))
     return (
         unrated.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)

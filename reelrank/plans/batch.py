@@ -553,7 +553,7 @@ cf AS (
 ),
 neighbours AS (
     SELECT mid, sim_id, similarity, CAST(rank AS INTEGER) AS rank, n_common FROM (
-        SELECT *, row_number() OVER (PARTITION BY mid ORDER BY similarity DESC, sim_id) AS rank FROM cf
+        SELECT *, row_number() OVER (PARTITION BY mid ORDER BY round(similarity, 9) DESC, sim_id) AS rank FROM cf
     ) WHERE rank <= 10
 )"""
 
@@ -575,7 +575,7 @@ unrated AS (
     SELECT * FROM cand WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.uid = cand.uid AND c.mid = cand.mid)
 )
 SELECT uid, mid, rating, CAST(rank AS INTEGER) AS rank FROM (
-    SELECT *, row_number() OVER (PARTITION BY uid ORDER BY rating DESC, mid) AS rank FROM unrated
+    SELECT *, row_number() OVER (PARTITION BY uid ORDER BY round(rating, 9) DESC, mid) AS rank FROM unrated
 ) WHERE rank <= 5"""
 
 # ---------------------------------------------------------------- model tables
