@@ -185,16 +185,17 @@ def item_cf_recommend(ratings: DataFrame, neighbours: DataFrame, n: int = 5,
                        F.col("rating").cast("double").alias("r"))
     edges = neighbours.select(F.col("mid").cast("int").alias("mid"), F.col("sim_id").cast("int").alias("j"),
                               F.col("similarity").alias("s"))
+    partitions = _expansion_partitions(r, edges)
     if edges.count() <= broadcast_edges:
         edges = F.broadcast(edges)
     heavy = _heavy_users(r)
     if heavy is None:
-        r = r.repartition("uid")
+        r = r.repartition(partitions, "uid")
     else:
         salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64("j"), F.col("_salts")).cast("int"))
         r = (r.join(F.broadcast(heavy), "uid", "left").withColumn("_salt", salt)
-             .repartition("uid", "_salt").drop("_salts", "_salt"))
+             .repartition(partitions, "uid", "_salt").drop("_salts", "_salt"))
     cand = r.join(edges, "j").select("uid", "mid", (F.col("s") * F.col("r")).alias("num"), F.col("s").alias("den"),
                                      F.lit(False).alias("rated"))
     own = r.select("uid", F.col("j").alias("mid"), F.lit(0.0).alias("num"), F.lit(0.0).alias("den"),
@@ -211,6 +212,19 @@ def item_cf_recommend(ratings: DataFrame, neighbours: DataFrame, n: int = 5,
     )
 
 
+def _expansion_partitions(ratings: DataFrame, edges: DataFrame, rows_per_task: int = 500_000) -> int:
+    """Partitions for the user-partitioned scoring: the exact number of expanded rows
+    (sum over movies of ratings x in-degree, from two movie-level aggregates) divided by
+    ``rows_per_task``, and at least the session's shuffle partitions, so that the in-task
+    aggregation state stays small."""
+    spark = ratings.sparkSession
+    per_movie = ratings.groupBy("j").agg(F.count(F.lit(1)).alias("_n"))
+    in_degree = edges.groupBy("j").agg(F.count(F.lit(1)).alias("_d"))
+    expanded = per_movie.join(in_degree, "j").agg(F.sum(F.col("_n") * F.col("_d"))).first()[0] or 0
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(max(floor, -(-int(expanded) // rows_per_task)))
+
+
 def _heavy_users(ratings: DataFrame, tasks_per_core: int = 4) -> DataFrame | None:
     """Users holding more than one task's fair share of the ratings, with a salt count each.
 
