@@ -33,6 +33,7 @@ from reelrank.streaming.common import (
     minute_id,
     overwrite_partitions,
     path_exists,
+    read_partitions,
     run_to_end,
     start_foreach_batch,
 )
@@ -42,6 +43,7 @@ DELAY_SECONDS = 600
 BATCH_SECONDS = 60
 _US = 1_000_000
 WINDOWS_PER_DAY = 86400 // WINDOW_SECONDS
+PROGRESS_BUCKET = 1000
 
 
 class WindowedRecommender:
@@ -59,11 +61,19 @@ class WindowedRecommender:
         self.delay_us = delay_seconds * _US
 
     def _previous_max(self, epoch: int):
-        """Latest event time (microseconds) over all earlier micro-batches, or None."""
-        if not path_exists(self.spark, self.progress):
+        """Latest event time (microseconds) over all earlier micro-batches, or None.
+
+        Every micro-batch records the running maximum, so the row of the previous micro-batch
+        holds it; progress rows are bucketed by micro-batch id, so one bucket is read.
+        """
+        if epoch == 0:
+            return None
+        prev = epoch - 1
+        df = read_partitions(self.spark, self.progress, "bucket", [prev // PROGRESS_BUCKET])
+        if df is None:
             return None
-        row = self.spark.read.parquet(self.progress).where(F.col("epoch") < epoch).agg(F.max("max_event_us")).first()
-        return row[0]
+        row = df.where(F.col("epoch") == prev).select("max_event_us").first()
+        return None if row is None else row[0]
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         batch = spread(batch).persist()
@@ -102,30 +112,37 @@ class WindowedRecommender:
                             F.lit(epoch).alias("epoch")),
                 self.staging, ["wday", "epoch"],
             )
-            batch_max = rows.agg(F.max("event_us")).first()[0]
-            known = [v for v in (prev_max, batch_max) if v is not None]
-            if not known:
-                return
-            new_max = max(known)
-            self.spark.createDataFrame([(epoch, int(new_max))], "epoch long, max_event_us long").write.mode(
-                "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.progress)
-            self._emit(prev_max, new_max, epoch)
+            extent = rows.agg(F.min("event_us").alias("lo"), F.max("event_us").alias("hi")).first()
+            known = [v for v in (prev_max, extent["hi"]) if v is not None]
+            new_max = max(known) if known else None
+            self._record(epoch, new_max)
+            if new_max is not None:
+                # Without an earlier watermark every staged row is from this micro-batch.
+                first_window = extent["lo"] // self.window_us if prev_max is None else None
+                self._emit(prev_max, new_max, epoch, first_window)
         finally:
             rows.unpersist()
 
-    def _emit(self, prev_max, new_max, epoch: int) -> None:
+    def _record(self, epoch: int, running_max) -> None:
+        """Store the running maximum event time after this micro-batch (idempotent per id)."""
+        row = self.spark.createDataFrame([(epoch, running_max, epoch // PROGRESS_BUCKET)],
+                                         "epoch long, max_event_us long, bucket long")
+        overwrite_partitions(row.coalesce(1), self.progress, ["bucket", "epoch"])
+
+    def _emit(self, prev_max, new_max, epoch: int, first_window: int | None) -> None:
         """Emit every window whose end passed the watermark in this micro-batch."""
         new_wm = new_max - self.delay_us
         hi = new_wm // self.window_us - 1  # last window with end <= new watermark
         lo = None if prev_max is None else (prev_max - self.delay_us) // self.window_us  # first not yet closed
         if lo is not None and lo > hi:
             return
-        if not path_exists(self.spark, self.staging):
+        first_day = (lo if lo is not None else first_window) // WINDOWS_PER_DAY
+        staged = read_partitions(self.spark, self.staging, "wday", range(first_day, hi // WINDOWS_PER_DAY + 1))
+        if staged is None:
             return
-        staged = self.spark.read.parquet(self.staging).where(
-            (F.col("wday") <= hi // WINDOWS_PER_DAY) & (F.col("window_id") <= hi))
+        staged = staged.where(F.col("window_id") <= hi)
         if lo is not None:
-            staged = staged.where((F.col("wday") >= lo // WINDOWS_PER_DAY) & (F.col("window_id") >= lo))
+            staged = staged.where(F.col("window_id") >= lo)
         best = E.best_rated_items(staged, keys=("window_id", "uid"))
         nb = self.load_nearest().select("mid", F.col("sim_id").alias("_nbr"))
         out = best.join(nb, "mid").select(
