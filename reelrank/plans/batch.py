@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators import catalogue as K
 from reelrank.operators import evaluation as V
 from reelrank.operators import events as E
 from reelrank.operators import ratings as R
@@ -616,3 +617,22 @@ def export_similar_csv(spark: SparkSession, folder: str, location: str | None =
 
 
 EXPORT_SIMILAR_CSV_SQL = SIMILAR_ITEMS_SQL
+
+
+# ---------------------------------------------------------------- catalogue
+
+
+def catalogue_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue entries sharing an external id with another entry, mapped to one canonical id."""
+    return K.catalogue_duplicates(I.table(spark, folder, "movies"))
+
+
+CATALOGUE_DUPLICATES_SQL = r"""
+WITH m AS (
+    SELECT CAST(mid AS INTEGER) AS mid, imdb_id,
+           lower(trim(regexp_replace(title, '[ \t\n\r]+', ' ', 'g'))) AS t
+    FROM movies WHERE imdb_id IS NOT NULL
+),
+g AS (SELECT imdb_id, min(mid) AS canonical_mid, count(*) AS n_entries FROM m GROUP BY imdb_id HAVING count(*) > 1)
+SELECT m.mid, m.imdb_id, g.canonical_mid, g.n_entries, m.t = c.t AS same_title
+FROM m JOIN g ON m.imdb_id = g.imdb_id JOIN m c ON c.mid = g.canonical_mid"""

@@ -17,7 +17,7 @@ BATCH_JOBS = [
     "recommend_for_all_users", "recommend_for_user", "recommend_users_for_item", "recommend_users_for_all_items",
     "recommend_excluding_rated", "flatten_recommendations", "merge_recommendations",
     "recommend_from_recent", "recommend_from_recent_reference", "recommend_from_best_rated",
-    "item_cf_neighbours", "item_cf_recommend", "factor_lookup",
+    "item_cf_neighbours", "item_cf_recommend", "factor_lookup", "catalogue_duplicates",
 ]
 STREAM_JOBS = ["read_kafka_lines", "realtime_recommend", "batch_event_counts", "windowed_recommend",
                "archive_events", "ingest_rating_stream"]
