@@ -4,7 +4,6 @@ import pytest
 
 from conftest import folder
 from reelrank.operators import similarity as S
-from reelrank.operators import training as M
 from reelrank.plans import batch, inputs as I, offline
 from reelrank.sources import tables as TB
 
