@@ -2,7 +2,7 @@
 
 Each job is a function of ``(spark, folder)`` that reads ``<folder>/<table>.parquet`` and
 returns the result DataFrame, unevaluated unless the job has to write a table.  Next to
-each job sits, where the result can be stated in SQL, a reference query over the same tables
+each job sits, where the result can be stated in SQL, a SQL statement of the result over the same tables
 (registered as views under their names) that tests compare the job with.
 """
 
@@ -474,14 +474,14 @@ RECOMMEND_FROM_RECENT_SQL = "WITH " + BEST_RATED_ITEMS_CTE + ",\n" + SIMILAR_ITE
 SELECT b.uid, n.sim_id AS mid, b.rating FROM best b JOIN nearest n ON b.mid = n.mid"""
 
 
-def recommend_from_recent_reference(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_from_recent_with_self(spark: SparkSession, folder: str) -> DataFrame:
     """The same with self-including neighbour lists and a NULL row for unmatched movies."""
     best = E.best_rated_items(I.accepted_events(spark, folder))
     nearest = S.nearest_items(S.similar_items(I.table(spark, folder, "movie_factors"), k=10, include_self=True))
     return C.recommend_from_recent(best, nearest, keep_unmatched=True)
 
 
-RECOMMEND_FROM_RECENT_REFERENCE_SQL = "WITH " + BEST_RATED_ITEMS_CTE + ",\n" + COSINE_CTE + """,
+RECOMMEND_FROM_RECENT_WITH_SELF_SQL = "WITH " + BEST_RATED_ITEMS_CTE + ",\n" + COSINE_CTE + """,
 with_self AS (
     SELECT mid, sim_id, similarity FROM (
         SELECT *, row_number() OVER (PARTITION BY mid ORDER BY similarity DESC, sim_id) AS rank FROM pairs

@@ -1,4 +1,4 @@
-"""Every job with a reference query returns the same rows as the query run by DuckDB."""
+"""Every job stated in SQL returns the same rows as that SQL run by DuckDB."""
 
 import pytest
 
@@ -16,7 +16,7 @@ BATCH_JOBS = [
     "predict_ratings", "prediction_errors", "rmse", "mean_baseline_rmse", "baseline_improvement",
     "recommend_for_all_users", "recommend_for_user", "recommend_users_for_item", "recommend_users_for_all_items",
     "recommend_excluding_rated", "flatten_recommendations", "merge_recommendations",
-    "recommend_from_recent", "recommend_from_recent_reference", "recommend_from_best_rated",
+    "recommend_from_recent", "recommend_from_recent_with_self", "recommend_from_best_rated",
     "item_cf_neighbours", "item_cf_recommend", "factor_lookup", "catalogue_duplicates",
 ]
 STREAM_JOBS = ["read_kafka_lines", "realtime_recommend", "batch_event_counts", "windowed_recommend",
@@ -52,12 +52,12 @@ def _check(spark, module, name, data):
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_batch_job_matches_reference(spark, name, data):
+def test_batch_job_matches_its_sql(spark, name, data):
     _check(spark, batch, name, data)
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_stream_job_matches_reference(spark, name):
+def test_stream_job_matches_its_sql(spark, name):
     _check(spark, streaming, name, "sf0.001")
 
 
