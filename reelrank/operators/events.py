@@ -58,6 +58,14 @@ def parse_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejects
 
 
+def parse_with_quarantine(lines: DataFrame, quarantine: str, mode: str = "append") -> DataFrame:
+    """Parse lines, writing the rejected ones (``msg_id, value, reason``) to the quarantine
+    table at ``quarantine``; returns the accepted rows."""
+    accepted, rejects = parse_event_lines(lines)
+    rejects.select("msg_id", "value", "reason").write.mode(mode).parquet(quarantine)
+    return accepted
+
+
 def reject_event_lines(lines: DataFrame) -> DataFrame:
     """The quarantine side of ``parse_event_lines``: ``msg_id, value, reason``."""
     return parse_event_lines(lines)[1].select("msg_id", "value", "reason")

@@ -193,17 +193,22 @@ SELECT msg_id, value FROM rating_events
 WHERE topic IN ('user-ratings', 'user-ratings-app') AND contains(value, '::')"""
 
 
-def parse_event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed ratings from the accepted lines: ``msg_id, uid, mid, rating, received_at``."""
-    return I.accepted_events(spark, folder).select("msg_id", "uid", "mid", "rating", "received_at")
+def parse_event_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed ratings from the accepted lines: ``msg_id, uid, mid, rating, received_at``;
+    rejected lines are written to the quarantine table."""
+    target = quarantine or run_folder(spark, "quarantine")
+    accepted = E.parse_with_quarantine(I.rating_lines(spark, folder), target)
+    return accepted.select("msg_id", "uid", "mid", "rating", "received_at")
 
 
 PARSE_EVENT_LINES_SQL = "WITH " + PARSED_CTE + "\nSELECT msg_id, uid, mid, rating, received_at FROM parsed"
 
 
-def reject_event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that cannot be parsed, each with its reason."""
-    return E.reject_event_lines(I.rating_lines(spark, folder))
+def reject_event_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Lines that cannot be parsed, each with its reason, written as the quarantine table."""
+    target = quarantine or run_folder(spark, "quarantine")
+    TB.write_table(E.reject_event_lines(I.rating_lines(spark, folder)), target)
+    return spark.read.schema("msg_id long, value string, reason string").parquet(target)
 
 
 REJECT_EVENT_LINES_SQL = "WITH " + PARSED_CTE + "\nSELECT msg_id, value, reason FROM judged WHERE reason IS NOT NULL"

@@ -44,3 +44,13 @@ def test_offline_job_publishes_both_tables(spark, tmp_path):
         offline.run_offline(spark, folder("sf0.01"), recs_at, sims_at, spec=spec)
     chosen = [r for r in trials if r.chosen][0]
     assert chosen.rmse == min(r.rmse for r in trials)
+
+
+def test_parsing_writes_the_quarantine_table(spark, tmp_path):
+    target = str(tmp_path / "quarantine")
+    accepted = batch.parse_event_lines(spark, folder("sf0.001"), quarantine=target)
+    quarantined = spark.read.parquet(target)
+    lines = I.rating_lines(spark, folder("sf0.001"))
+    assert accepted.count() + quarantined.count() == lines.count()
+    assert quarantined.join(accepted, "msg_id").count() == 0
+    assert set(quarantined.columns) == {"msg_id", "value", "reason"}
