@@ -68,7 +68,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[tuple[int, str]] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -82,7 +82,8 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    key = (id(sc), sc.applicationId)
+    if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
@@ -94,7 +95,7 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(root, name)
                     zf.write(path, os.path.relpath(path, parent))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(key)
 
 
 def materialize(df, name: str):
