@@ -81,9 +81,3 @@ def reject_reason(value: Column, parts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
-def interval_start(ts: Column, seconds: int) -> Column:
-    """Start of the ``seconds``-long interval since the Unix epoch that holds ``ts``."""
-    step = seconds * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)) * F.lit(step))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import events as E
 from reelrank.streaming.common import (
+    DRAIN_TRIGGER,
     spread,
     minute_id,
     overwrite_partitions,
@@ -166,7 +167,7 @@ class WindowedRecommender:
 def run_windowed(spark: SparkSession, stream: DataFrame, base: str, load_nearest: Callable[[], DataFrame],
                  trigger: dict | None = None) -> WindowedRecommender:
     job = WindowedRecommender(spark, base, load_nearest)
-    trig = trigger or {"availableNow": True}
+    trig = trigger or DRAIN_TRIGGER
     query = start_foreach_batch(stream, job.process, f"{base}/checkpoint", trig)
     if trig.get("availableNow"):
         run_to_end(query)
