@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.blocks import blocked_top_k
 from reelrank.functions.cooccurrence import TIE_DECIMALS
+from reelrank.session import ship_package
 from reelrank.operators.events import best_rated_items
 from reelrank.functions.vectors import dot
 
@@ -174,21 +175,26 @@ def item_cf_recommend(ratings: DataFrame, neighbours: DataFrame, n: int = 5,
 
     Each rating (u, j) meets every edge i -> j, so a hub movie that sits in many neighbour
     lists multiplies its ratings.  The edge table (k rows per movie) is counted and broadcast
-    only below ``broadcast_edges`` rows, so the expansion happens map-side, and the user's own
-    ratings enter the same aggregation as a flag.  Normally the ratings are hash-partitioned
-    by user once and scoring, the "already rated" filter and the per-user top n run on that
-    partitioning without another exchange.  When one user holds more than a task's fair
-    share of the ratings, that user's ratings are salted across tasks by movie and the
-    expansion is pre-aggregated per (user, candidate) before a single shuffle.
+    only below ``broadcast_edges`` rows, so the expansion happens map-side.  Normally users are
+    hashed into buckets sized from the exact expansion and each bucket is scored in one task
+    with NumPy (expansion, sums, "already rated" filter and top n), so only n rows per user
+    leave it.  Without a small edge table, the same runs as Spark joins and aggregations on
+    the user partitioning, the user's own ratings entering the aggregation as a flag.  When
+    one user holds more than a task's fair share of the ratings, that user's ratings are
+    salted across tasks by movie and the expansion is pre-aggregated per (user, candidate)
+    before a single shuffle.
     """
     r = ratings.select(F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("j"),
                        F.col("rating").cast("double").alias("r"))
     edges = neighbours.select(F.col("mid").cast("int").alias("mid"), F.col("sim_id").cast("int").alias("j"),
                               F.col("similarity").alias("s"))
     partitions = _expansion_partitions(r, edges)
-    if edges.count() <= broadcast_edges:
-        edges = F.broadcast(edges)
+    small_edges = edges.count() <= broadcast_edges
     heavy = _heavy_users(r)
+    if heavy is None and small_edges:
+        return _item_cf_by_bucket(r, edges, n, partitions)
+    if small_edges:
+        edges = F.broadcast(edges)
     if heavy is None:
         r = r.repartition(partitions, "uid")
     else:
@@ -212,6 +218,27 @@ def item_cf_recommend(ratings: DataFrame, neighbours: DataFrame, n: int = 5,
     )
 
 
+def _item_cf_by_bucket(ratings: DataFrame, edges: DataFrame, n: int, buckets: int) -> DataFrame:
+    """Score users bucket by bucket in NumPy (``reelrank.functions.itemcf``).
+
+    The edge table is size-checked by the caller and shipped once per executor as a
+    broadcast variable; ratings are hash-partitioned into ``buckets`` groups of users, one
+    task each, so the expansion is summed in-task and only the top n rows leave it.
+    """
+    from reelrank.functions import itemcf
+
+    spark = ratings.sparkSession
+    ship_package(spark)
+    table = edges.select("mid", "j", "s").toPandas()
+    shared = spark.sparkContext.broadcast(table)
+
+    def kernel(pdf):
+        return itemcf.score_bucket(pdf, shared.value, n)
+
+    bucket = F.pmod(F.xxhash64(F.col("uid").cast("long")), F.lit(buckets)).cast("int")
+    return ratings.withColumn("_b", bucket).groupBy("_b").applyInPandas(kernel, itemcf.SCHEMA)
+
+
 def _expansion_partitions(ratings: DataFrame, edges: DataFrame, rows_per_task: int = 500_000) -> int:
     """Partitions for the user-partitioned scoring: the exact number of expanded rows
     (sum over movies of ratings x in-degree, from two movie-level aggregates) divided by

@@ -38,6 +38,5 @@ def test_blocked_top_k_merges_with_a_group_limit(spark):
 
 def test_item_cf_scoring_shuffles_only_the_ratings(spark):
     text = plan(batch.item_cf_recommend(spark, folder("sf0.001")))
-    top = text.split("BroadcastHashJoin")[0]
-    assert "Exchange hashpartitioning(uid#" in text and "REPARTITION_BY" in text
-    assert top.count("Exchange") == 0, top
+    assert "FlatMapGroupsInPandas" in text
+    assert text.count("Exchange") == 1 and "Exchange hashpartitioning(_b#" in text
