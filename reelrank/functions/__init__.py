@@ -1,0 +1 @@
+"""Column expressions and the NumPy kernels that run inside Spark tasks."""

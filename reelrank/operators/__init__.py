@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: ratings, messages, similarity, recommendation, evaluation, training."""

@@ -1,0 +1 @@
+"""Table schemas, readers and writers, and streaming sources."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: real-time recommendations, windows, archives, upserts and logs."""
