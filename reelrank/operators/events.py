@@ -32,8 +32,30 @@ def filter_event_lines(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("value").contains(L.SEPARATOR))
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_parts", L.fields(F.col("value")))
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """The lines with their split fields (``_parts``) and reject reason (``_reason``, NULL when
+    the line parses).  Persist it when both sides of the parse are written."""
+    return lines.withColumn("_parts", L.fields(F.col("value"))).withColumn(
+        "_reason", L.reject_reason(F.col("value"), F.col("_parts")))
+
+
+def accepted_lines(judged: DataFrame) -> DataFrame:
+    """Parsed rows of judged lines: the input columns plus ``uid, mid, rating, event_time``."""
+    keep = [c for c in judged.columns if c not in ("_parts", "_reason")]
+    received = F.col("received_at") if "received_at" in judged.columns else F.lit(None).cast("timestamp")
+    return judged.where(F.col("_reason").isNull()).select(
+        *keep,
+        L.field(F.col("_parts"), 1).try_cast("int").alias("uid"),
+        L.field(F.col("_parts"), 2).try_cast("int").alias("mid"),
+        L.field(F.col("_parts"), 3).try_cast("double").alias("rating"),
+        L.event_time(F.col("_parts"), received).alias("event_time"),
+    )
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """Judged lines that do not parse: the input columns plus ``reason``."""
+    keep = [c for c in judged.columns if c not in ("_parts", "_reason")]
+    return judged.where(F.col("_reason").isNotNull()).select(*keep, F.col("_reason").alias("reason"))
 
 
 def parse_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,21 +63,11 @@ def parse_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``accepted``: the input columns plus ``uid int, mid int, rating double, event_time``.
     Decimal ratings are accepted and fields after the third are ignored (the fourth, when an
-    integer, gives the event time).  ``rejects``: the
-    input columns plus ``reason``.  The two frames partition the input.
+    integer, gives the event time).  ``rejects``: the input columns plus ``reason``.  The two
+    frames partition the input.
     """
-    parts = _split(lines).withColumn("_reason", L.reject_reason(F.col("value"), F.col("_parts")))
-    keep = list(lines.columns)
-    received = F.col("received_at") if "received_at" in lines.columns else F.lit(None).cast("timestamp")
-    accepted = parts.where(F.col("_reason").isNull()).select(
-        *keep,
-        L.field(F.col("_parts"), 1).try_cast("int").alias("uid"),
-        L.field(F.col("_parts"), 2).try_cast("int").alias("mid"),
-        L.field(F.col("_parts"), 3).try_cast("double").alias("rating"),
-        L.event_time(F.col("_parts"), received).alias("event_time"),
-    )
-    rejects = parts.where(F.col("_reason").isNotNull()).select(*lines.columns, F.col("_reason").alias("reason"))
-    return accepted, rejects
+    judged = judge_lines(lines)
+    return accepted_lines(judged), rejected_lines(judged)
 
 
 def parse_with_quarantine(lines: DataFrame, quarantine: str, mode: str = "append") -> DataFrame:

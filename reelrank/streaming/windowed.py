@@ -85,10 +85,10 @@ class WindowedRecommender:
 
     def _process(self, batch: DataFrame, epoch: int) -> None:
         msgs = batch.where(F.col("topic").isin(E.topic_list(self.topics)))
-        accepted, rejects = E.parse_event_lines(E.filter_event_lines(msgs))
-        overwrite_partitions(rejects.select("msg_id", "value", "reason", F.lit(epoch).alias("epoch")),
+        judged = E.judge_lines(E.filter_event_lines(msgs))
+        overwrite_partitions(E.rejected_lines(judged).select("msg_id", "value", "reason", F.lit(epoch).alias("epoch")),
                              self.quarantine, ["epoch"])
-        rows = accepted.select(
+        rows = E.accepted_lines(judged).select(
             "msg_id", "uid", "mid", "rating",
             F.unix_micros("event_time").alias("event_us"),
             minute_id(F.col("received_at"), BATCH_SECONDS).alias("batch_id"),
