@@ -74,10 +74,11 @@ _SHIPPED: set[tuple[int, str]] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``'s executors.
 
-    The Arrow kernels run in Python workers, which import this package.  Unless it is
-    installed on every executor, it is zipped once per SparkContext and added with
+    The Arrow kernels run in Python workers, which import this package.  It is zipped in
+    memory once per SparkContext, written under the shared checkpoint folder and added with
     ``addPyFile``, which is how Spark distributes Python code to a cluster.
     """
+    import io
     import os
     import zipfile
 
@@ -87,14 +88,21 @@ def ship_package(spark: SparkSession) -> None:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="reelrank-pyfiles-"), "reelrank.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(root, name)
                     zf.write(path, os.path.relpath(path, parent))
-    sc.addPyFile(archive)
+    target = f"{run_folder(spark, 'pyfiles')}/reelrank.zip"
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(target)
+    stream = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
