@@ -31,3 +31,16 @@ def catalogue_duplicates(movies: DataFrame) -> DataFrame:
     canonical = m.select(F.col("mid").alias("canonical_mid"), F.col("_t").alias("_ct"))
     return dup.join(canonical, "canonical_mid").select(
         "mid", "imdb_id", "canonical_mid", "n_entries", (F.col("_t") == F.col("_ct")).alias("same_title"))
+
+
+def with_titles(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
+    """Recommendation rows with the catalogue's title, release year and poster.
+
+    A left join on ``mid``: movies missing from the catalogue keep their rows with NULL
+    details.  The catalogue has one row per movie, so no row is repeated; adaptive execution
+    broadcasts it when small, and a movie recommended to many users is spread by the skew
+    handling of the sort-merge join otherwise.
+    """
+    details = movies.select(F.col("mid").cast("int").alias("mid"), "title", "release_year", "poster")
+    return recommendations.join(details, "mid", "left").select(
+        *recommendations.columns, "title", "release_year", "poster")

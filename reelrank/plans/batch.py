@@ -641,3 +641,14 @@ WITH m AS (
 g AS (SELECT imdb_id, min(mid) AS canonical_mid, count(*) AS n_entries FROM m GROUP BY imdb_id HAVING count(*) > 1)
 SELECT m.mid, m.imdb_id, g.canonical_mid, g.n_entries, m.t = c.t AS same_title
 FROM m JOIN g ON m.imdb_id = g.imdb_id JOIN m c ON c.mid = g.canonical_mid"""
+
+
+def recommendations_with_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The top 5 movies per user with their catalogue title, release year and poster."""
+    recs = C.recommend_for_all_users(I.table(spark, folder, "user_factors"), I.table(spark, folder, "movie_factors"), n=5)
+    return K.with_titles(recs, I.table(spark, folder, "movies"))
+
+
+RECOMMENDATIONS_WITH_TITLES_SQL = "WITH " + TOP5_CTE + """
+SELECT t.uid, t.mid, t.rating, t.rank, m.title, m.release_year, m.poster
+FROM top5 t LEFT JOIN movies m ON t.mid = m.mid"""

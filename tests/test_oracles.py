@@ -18,6 +18,7 @@ BATCH_JOBS = [
     "recommend_excluding_rated", "flatten_recommendations", "merge_recommendations",
     "recommend_from_recent", "recommend_from_recent_with_self", "recommend_from_best_rated",
     "item_cf_neighbours", "item_cf_recommend", "factor_lookup", "catalogue_duplicates",
+    "recommendations_with_titles",
 ]
 STREAM_JOBS = ["read_kafka_lines", "realtime_recommend", "batch_event_counts", "windowed_recommend",
                "archive_events", "ingest_rating_stream"]
@@ -35,6 +36,7 @@ TOP_K = {
     "recommend_users_for_all_items": ("mid", "uid", "rating"),
     "item_cf_neighbours": ("mid", "sim_id", "similarity"),
     "item_cf_recommend": ("uid", "mid", "rating"),
+    "recommendations_with_titles": ("uid", "mid", "rating"),
 }
 
 
