@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected
@@ -149,14 +149,18 @@ def _across_groups(postings: DataFrame, groups: DataFrame, percent: int) -> Data
         "component", F.coalesce("component", "doc_id")
     )
     mixed = placed.groupBy("element").agg(F.min("component").alias("main"), F.max("component").alias("last")).filter("main < last")
-    placed = placed.join(mixed.select("element", "main"), "element")
+    # Rarer elements that only one group has can't match here: of those before an element,
+    # at most `before` can.
+    earlier = Window.partitionBy("doc_id").orderBy("place")
+    placed = placed.join(mixed.select("element", "main"), "element").withColumn("before", F.row_number().over(earlier) - 1)
+    placed = materialize(placed, "mixed")
     one, two = placed.filter("component <> main").alias("x"), placed.alias("y")
     rest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) - 1
     needed = F.expr(f"{percent} * (x.n + y.n)") / (100 + percent)
     return (
         one.join(two, F.expr("x.element = y.element and x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)")
                  & F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-                 & (F.least("x.place", "y.place") + 1 + rest >= needed))
+                 & (F.least("x.before", "y.before") + 1 + rest >= needed))
         .select(
             F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"),
             rest.alias("rest"), needed.alias("needed"), F.least("x.k", "y.k").alias("k"),
