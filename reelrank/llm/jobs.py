@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, jaccard_join, line_rules, mixing, packing, sharding
+from reelrank.llm import exact_dedup, jaccard_join, language, lattice, line_rules, mixing, packing, quality, sharding
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +47,31 @@ def word_tokenizer_file() -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut into sequences of power-of-two lengths, at most 2048 tokens."""
     return packing.pack(_documents(spark, folder), word_tokenizer_file(), with_ids=False)
+
+
+def _fifth(remainder: int) -> Column:
+    """Whether a document is in that fifth of all ids, by a checksum."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == remainder
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from labels outside the held-out fifth."""
+    documents = _documents(spark, folder)
+    model = quality.train(documents, spark.read.parquet(f"{folder}/labels.parquet").filter(~_fifth(0)))
+    return quality.score_documents(documents, model).select(
+        "doc_id", _fifth(0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from those outside the held-out fifth."""
+    documents = _documents(spark, folder)
+    found = language.identify(documents, language.train(documents.filter(~_fifth(0))))
+    return found.select("doc_id", _fifth(0).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document, learnt from those outside the held-out fifth."""
+    documents = _documents(spark, folder)
+    scored = lattice.score_documents(documents, documents.filter(~_fifth(1)), word_tokenizer_file())
+    return scored.select("doc_id", _fifth(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
