@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from reelrank.session import materialize, ship_package
 
@@ -145,7 +146,7 @@ def mixture_figures(documents: DataFrame, **settings: object) -> DataFrame:
     return figures.join(words, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def _cut_out(texts: pd.Series, parts: pd.Series) -> pd.Series:
     """The stretches of each text that its parts cover, once for each time they are taken."""
     found = []
