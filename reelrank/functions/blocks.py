@@ -18,6 +18,8 @@ Ties are broken exactly: by score descending, then by right id ascending.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -46,20 +48,41 @@ def _scores(a: np.ndarray, b: np.ndarray, kind: str) -> np.ndarray:
         return np.where(den != 0, d / den, -1.0)
 
 
-def _top_k_rows(s: np.ndarray, right_ids: np.ndarray, k: int,
-                row_k: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def _ordered_dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row-wise dot products summed in a fixed order: equal rows give equal results anywhere."""
+    total = np.zeros(len(a))
+    for column in range(a.shape[1]):
+        total += a[:, column] * b[:, column]
+    return total
+
+
+def _pair_scores(a: np.ndarray, b: np.ndarray, kind: str) -> np.ndarray:
+    """The scores of ``_scores`` for rows in pairs, without its dependence on the block layout."""
+    d = _ordered_dot(a, b)
+    if kind == "dot":
+        return d
+    den = np.sqrt(_ordered_dot(a, a)) * np.sqrt(_ordered_dot(b, b))
+    return np.divide(d, den, out=np.full(len(d), -1.0), where=den != 0)
+
+
+def _top_k_rows(s: np.ndarray, right_ids: np.ndarray, k: int, row_k: np.ndarray | None = None,
+                rescore: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
     """Exact top k per row of ``s`` (entries that are -inf are not candidates).
 
-    ``row_k`` optionally gives each row its own k; ``k`` must then be their maximum.
+    ``row_k`` optionally gives each row its own k; ``k`` must then be their maximum.  With
+    ``rescore`` (row and column indexes to scores), ``s`` only picks the candidates, with a
+    margin for its rounding.
     """
     n_right = s.shape[1]
     if n_right > k:
         kth = np.partition(s, n_right - k, axis=1)[:, n_right - k]
+        if rescore is not None:
+            kth = kth - 1e-9 * np.maximum(1.0, np.abs(np.where(np.isfinite(kth), kth, 0.0)))
         mask = (s >= kth[:, None]) & np.isfinite(s)
     else:
         mask = np.isfinite(s)
     r, c = np.nonzero(mask)
-    sc = s[r, c]
+    sc = s[r, c] if rescore is None else rescore(r, c)
     ids = right_ids[c]
     order = np.lexsort((ids, -sc, r))
     r, sc, ids = r[order], sc[order], ids[order]
@@ -159,11 +182,16 @@ def blocked_top_k(
             s = _scores(a[start:start + _CHUNK], b, kind)
             if exclude_self:
                 s = np.where(lids[start:start + _CHUNK, None] == rids[None, :], -np.inf, s)
+            own = a[start:start + _CHUNK]
+
+            def rescore(r: np.ndarray, c: np.ndarray, own: np.ndarray = own) -> np.ndarray:
+                return _pair_scores(own[r], b[c], kind)
+
             if ks is None:
-                r, ids, sc, rank = _top_k_rows(s, rids, k)
+                r, ids, sc, rank = _top_k_rows(s, rids, k, rescore=rescore)
             else:
                 chunk_k = ks[start:start + _CHUNK]
-                r, ids, sc, rank = _top_k_rows(s, rids, int(chunk_k.max()), chunk_k)
+                r, ids, sc, rank = _top_k_rows(s, rids, int(chunk_k.max()), chunk_k, rescore)
             parts.append(pd.DataFrame({out_left: lids[start:start + _CHUNK][r], out_right: ids,
                                        out_score: sc, "rank": rank.astype(np.int32)}))
         return pd.concat(parts, ignore_index=True)
