@@ -22,7 +22,8 @@ from reelrank.session import ship_package
 
 LONGEST = 2048
 END_ID = 1
-MOST_WORDS = 500_000
+MOST_WORDS = 250_000
+BATCH_TOKENS = 500_000
 
 
 class WordTokenizer:
@@ -81,22 +82,27 @@ def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
 
 def _cut(definition: str, longest: int, end_id: int, with_ids: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     end = np.array([end_id], "<u4").tobytes()
+    columns = COLUMNS + ["ids"] * with_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = word_tokenizer(definition)
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                if held > BATCH_TOKENS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
                 ids = tokenizer.encode(text or "") + end
                 start, tokens = 0, len(ids) // 4
+                held += tokens
                 for length in piece_lengths(tokens, longest):
                     piece = ids[4 * start : 4 * (start + length)]
                     rows.append((doc_id, start, length, zlib.crc32(piece), tokens, sequence, 0)
                                 + ((np.frombuffer(piece, "<u4").astype(np.int32),) if with_ids else ()))
                     start += length
                     sequence += 1
-            yield pd.DataFrame(rows, columns=COLUMNS + ["ids"] * with_ids)
+            yield pd.DataFrame(rows, columns=columns)
 
     return cut
 
