@@ -13,13 +13,14 @@ that only pairs from different groups are candidates.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected
@@ -101,13 +102,15 @@ def choose_prefix(elements: np.ndarray, levels: np.ndarray, percent: int) -> tup
     level = levels[(elements & np.uint64(len(levels) - 1)).astype(np.int64)]
     order = np.lexsort((elements, level))
     overlap = -(-percent * len(elements) // 100)
-    first, most = len(elements) - overlap, min(overlap, MOST_MATCHES)
-    found = np.cumsum(np.exp2(level[order[: first + most]] / STEPS_A_DOUBLING))[first:]
-    matches = np.arange(1, most + 1)
+    most = min(overlap, MOST_MATCHES)
+    # The cost is that of meeting texts of the same size, which share more than `overlap`.
+    alike = len(elements) + (-2 * percent * len(elements) // (100 + percent))
+    found = np.cumsum(np.exp2(level[order[: alike + most]] / STEPS_A_DOUBLING))[alike:]
+    matches = np.arange(1, len(found) + 1)
     # Postings to read, and pairs to check at a cost of their length: of the documents met in
     # so many postings, at most one in `matches` can be met that often.
     k = int(np.argmin(found * (1 + len(elements) / matches))) + 1
-    return k, elements[order[: first + k]]
+    return k, elements[order[: len(elements) - overlap + k]]
 
 
 def _describe(size: int, percent: int, levels: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -143,27 +146,54 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _band(n: Column) -> Column:
+    """Sizes in steps of 5%."""
+    return F.floor(F.log(n.cast("double")) / math.log(1.05)).cast("int")
+
+
 def _across_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different groups that match often enough for a link to be possible."""
+    """Pairs from different groups that match often enough for a link to be possible.
+
+    A pair needs an overlap that follows from both sizes.  Its first k matches then lie so early
+    in both sets that ``needed`` elements still fit in; a posting is offered only to sizes for
+    which that holds.  So texts that differ from a much copied one by more than the links allow
+    don't meet its copies in the elements that all of them have.
+    """
     placed = postings.join(groups.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    mixed = placed.groupBy("element").agg(F.min("component").alias("main"), F.max("component").alias("last")).filter("main < last")
+    mixed = (
+        placed.groupBy("element", "component").count()
+        .groupBy("element").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("components"))
+        .filter("components > 1").select("element", F.col("most.component").alias("main"))
+    )
     # Rarer elements that only one group has can't match here: of those before an element,
     # at most `before` can.
     earlier = Window.partitionBy("doc_id").orderBy("place")
-    placed = placed.join(mixed.select("element", "main"), "element").withColumn("before", F.row_number().over(earlier) - 1)
-    placed = materialize(placed, "mixed")
-    one, two = placed.filter("component <> main").alias("x"), placed.alias("y")
+    placed = placed.join(mixed, "element").withColumn("before", F.row_number().over(earlier) - 1)
+    placed = materialize(placed.withColumn("in_main", F.expr("component = main")).drop("main", "least_k"), "mixed")
+
+    share = percent / (100 + percent)
+    least = F.ceil(F.col("n") * percent / 100)
+    most = F.least("n", F.floor((F.col("n") - F.col("place") + F.col("k") - 1) / share + 1e-6) - F.col("n"))
+    partners = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    larger = (
+        placed.withColumn("most", most).filter(F.col("most") >= least)
+        .withColumn("band", F.explode(F.sequence(_band(least), _band(F.col("most")))))
+        .withColumn("partner", F.explode(partners)).alias("x")
+    )
+    smaller = placed.filter(F.expr(f"place <= n - {2 * share} * n + k - 1 + 1e-6")).withColumn("band", _band(F.col("n"))).alias("y")
     rest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) - 1
-    needed = F.expr(f"{percent} * (x.n + y.n)") / (100 + percent)
+    needed = F.expr(f"{percent} * (x.n + y.n)") / (100 + percent) - 1e-6
+    k = F.least("x.k", "y.k")
     return (
-        one.join(two, F.expr("x.element = y.element and x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)")
-                 & F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-                 & (F.least("x.before", "y.before") + 1 + rest >= needed))
+        larger.join(smaller, F.expr("x.element = y.element and x.band = y.band and x.partner = y.in_main and x.component <> y.component")
+                    & F.expr("(x.n > y.n or x.n = y.n and x.doc_id > y.doc_id)")
+                    & F.expr(f"100 * y.n >= {percent} * x.n")
+                    & (rest + k >= needed) & (F.least("x.before", "y.before") + 1 + rest >= needed))
         .select(
             F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"),
-            rest.alias("rest"), needed.alias("needed"), F.least("x.k", "y.k").alias("k"),
+            rest.alias("rest"), needed.alias("needed"), k.alias("k"),
         )
         .groupBy("a", "b").agg(F.count("*").alias("met"), F.min("rest").alias("rest"), F.max("needed").alias("needed"), F.max("k").alias("k"))
         .filter((F.col("met") >= F.col("k")) & (F.col("met") + F.col("rest") >= F.col("needed")))

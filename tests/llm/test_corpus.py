@@ -74,6 +74,28 @@ def test_links_equal_a_comparison_of_all_pairs(documents, texts, size, percent):
     assert {i: r["component_id"] for i, r in found.items()} == group
 
 
+def test_few_candidates_among_many_edits_of_one_text(spark, monkeypatch):
+    """Made-up edits of one text, most of them too far apart to be linked, don't all meet each other."""
+    rng = np.random.default_rng(9)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for i in range(400):
+        edited = list(base)
+        for place in rng.integers(150, size=i % 9):
+            edited[place] = f"e{rng.integers(300)}"
+        rows.append((i, " ".join(edited)))
+    met, search = [], jaccard_join._across_groups
+
+    def counted(*given):
+        pairs = search(*given)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_across_groups", counted)
+    found = by_id(jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80))
+    assert all(r["component_id"] == 0 for i, r in found.items() if i % 9 < 3)
+    assert met[0] < 5 * len(rows)
+
+
 @pytest.mark.parametrize("table_bytes", [64 << 20, 2000])
 def test_exact_copies(documents, texts, table_bytes):
     groups = defaultdict(list)
