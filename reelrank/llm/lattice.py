@@ -29,6 +29,11 @@ FLUSH_WORDS = 1_000_000
 SMOOTHING = 0.1
 ROUNDS = 2
 LONGEST_PIECE = 32
+HASH_BASE = np.uint64(0x100000001B3)
+BLOCK_WORDS = 4096
+# Words up to this length run through the recursion together; longer ones, one by one.
+LONGEST_TOGETHER = 64
+TEXTS_TOGETHER = 256
 # Taken off the count of a whole word, so that rare words are left to smaller pieces.
 DISCOUNT = 1.0
 
@@ -85,12 +90,103 @@ def _count_pieces(definition: str) -> Callable[[Iterator[pd.DataFrame]], Iterato
     return count
 
 
+def _by_length(words: list[bytes], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of words of one length, at most ``most`` at a time, and their bytes as a matrix."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(lengths, kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        for first in range(0, len(group), most):
+            at = group[first : first + most]
+            yield at, np.frombuffer(b"".join([words[i] for i in at]), np.uint8).reshape(len(at), -1)
+
+
+def _prefix_hashes(letters: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of the first 0, 1, 2, ... bytes of each row."""
+    hashes = np.zeros((len(letters), letters.shape[1] + 1), np.uint64)
+    for i in range(letters.shape[1]):
+        hashes[:, i + 1] = hashes[:, i] * HASH_BASE + letters[:, i] + np.uint64(1)
+    return hashes
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
+
+
 class Lattice:
-    """Log-probabilities of words over all their segmentations into pieces."""
+    """Log-probabilities of words over all their segmentations into pieces.
+
+    ``word`` and ``add_usage`` take one word; ``words`` and ``usage`` do the same for many, with
+    the recursion run over all words of one length together.
+    """
 
     def __init__(self, pieces: dict[bytes, float], end: float) -> None:
         self.pieces, self.end = pieces, end
         self.longest = max(map(len, pieces), default=1)
+        self.names = list(pieces)
+        hashes = np.zeros(len(pieces), np.uint64)
+        for at, letters in _by_length(self.names, len(pieces)):
+            hashes[at] = _prefix_hashes(letters)[:, -1]
+        order = np.argsort(hashes)
+        self.names = [self.names[i] for i in order]
+        self.hashes = hashes[order]
+        # The last score is that of whatever isn't a piece.
+        self.scores = np.array([*(pieces[name] for name in self.names), -1e300])
+        self.powers = np.array([pow(int(HASH_BASE), i, 1 << 64) for i in range(self.longest + 1)], np.uint64)
+
+    def _find(self, hashes: np.ndarray, taken: np.ndarray) -> np.ndarray:
+        """Numbers of the pieces with these hashes; ``taken`` marks the slots that pieces have."""
+        found = np.full(hashes.shape, len(self.names), np.int64)
+        likely = taken[_slots(hashes)]
+        wanted = hashes[likely]
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.names) - 1)
+        found[likely] = np.where(self.hashes[at] == wanted, at, len(self.names))
+        return found
+
+    def _forward(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """Places of words, log-probabilities of their beginnings, and the pieces that end at each byte."""
+        taken = np.zeros(1 << 22, bool)
+        taken[_slots(self.hashes)] = True
+        for at, letters in _by_length([word + WORD_END for word in words], BLOCK_WORDS):
+            hashes, size = _prefix_hashes(letters), letters.shape[1]
+            forward, arcs = np.zeros((len(at), size + 1)), []
+            for stop in range(1, size + 1):
+                first = max(0, stop - self.longest)
+                pieces = self._find(hashes[:, stop, None] - hashes[:, first:stop] * self.powers[stop - first : 0 : -1], taken)
+                paths = forward[:, first:stop] + self.scores[pieces]
+                top = paths.max(axis=1)
+                forward[:, stop] = top + np.log(np.exp(paths - top[:, None]).sum(axis=1))
+                arcs.append(pieces)
+            yield at, forward, arcs
+
+    def words(self, words: list[bytes]) -> np.ndarray:
+        """``word`` for each of the words."""
+        found = np.full(len(words), self.end)
+        usual = [i for i, word in enumerate(words) if 0 < len(word) <= LONGEST_TOGETHER]
+        for at, forward, _ in self._forward([words[i] for i in usual]) if usual else ():
+            found[np.take(usual, at)] = forward[:, -1]
+        for i, word in enumerate(words):
+            if len(word) > LONGEST_TOGETHER:
+                found[i] = self.word(word)
+        return found
+
+    def usage(self, words: list[bytes], often: list[int]) -> dict[bytes, float]:
+        """How often the words, with their counts, are expected to use each piece."""
+        used = np.zeros(len(self.names) + 1)
+        usual = [i for i, word in enumerate(words) if 0 < len(word) <= LONGEST_TOGETHER]
+        for at, forward, arcs in self._forward([words[i] for i in usual]) if usual else ():
+            share = np.zeros(forward.shape)
+            share[:, -1] = np.take(often, np.take(usual, at))
+            for stop in range(len(arcs), 0, -1):
+                pieces = arcs[stop - 1]
+                first = stop - pieces.shape[1]
+                part = share[:, stop, None] * np.exp(forward[:, first:stop] + self.scores[pieces] - forward[:, stop, None])
+                share[:, first:stop] += part
+                used += np.bincount(pieces.ravel(), part.ravel(), len(used))
+        found = {self.names[i]: float(used[i]) for i in np.flatnonzero(used[:-1])}
+        for word, n in zip(words, often, strict=True):
+            if len(word) > LONGEST_TOGETHER:
+                self.add_usage(word, n, found)
+        return found
 
     def word(self, word: bytes) -> float:
         """Natural logarithm of the marginal probability; the empty word is a text's end."""
@@ -111,7 +207,6 @@ class Lattice:
             forward.append(top if len(paths) == 1 else top + log(sum([exp(path - top) for path in paths])))
         return forward[-1]
 
-
     def add_usage(self, word: bytes, n: int, usage: dict[bytes, float]) -> None:
         """Add how often ``n`` occurrences of a word are expected to use each piece."""
         said, get = word + WORD_END, self.pieces.get
@@ -140,9 +235,8 @@ def _count_usage(lattice: Lattice) -> Callable[[Iterator[pd.DataFrame]], Iterato
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         usage: dict[bytes, float] = {}
         for batch in batches:
-            for word, n in zip(batch["word"], batch["n"], strict=True):
-                if word:
-                    lattice.add_usage(bytes(word), n, usage)
+            for piece, n in lattice.usage([bytes(word) for word in batch["word"]], batch["n"].tolist()).items():
+                usage[piece] = usage.get(piece, 0.0) + n
         yield pd.DataFrame({"piece": list(usage), "n": list(usage.values())})
 
     return count
@@ -168,27 +262,28 @@ def _score(lattice: Lattice, common: dict[bytes, int], tokens: int, scale: float
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for first in range(0, len(batch), TEXTS_TOGETHER):
+                part = batch.iloc[first : first + TEXTS_TOGETHER]
+                texts = [Counter(tokens_of(text)) for text in part["text"]]
                 if len(known) > FLUSH_WORDS // 2:
                     known = {}
-                counted = Counter(tokens_of(text))
-                total = base_score = 0.0
-                met = size = 0
-                rare, often = [], []
-                for word, n in counted.items():
-                    marginal = known.get(word)
-                    if marginal is None:
-                        marginal = known[word] = lattice.word(word)
-                    total += n * marginal
-                    size += n
-                    if word in base:
-                        base_score += n * base[word]
-                        met += n
-                    else:
-                        rare.append(key_of(word))
-                        often.append(n)
-                rows.append((row, doc_id, size, met, base_score, total / log(10), np.array(rare, np.int64), np.array(often, np.int32)))
-                row += 1
+                new = list(set().union(*texts).difference(known))
+                known.update(zip(new, lattice.words(new).tolist(), strict=True))
+                for doc_id, counted in zip(part["doc_id"], texts, strict=True):
+                    total = base_score = 0.0
+                    met = size = 0
+                    rare, often = [], []
+                    for word, n in counted.items():
+                        total += n * known[word]
+                        size += n
+                        if word in base:
+                            base_score += n * base[word]
+                            met += n
+                        else:
+                            rare.append(key_of(word))
+                            often.append(n)
+                    rows.append((row, doc_id, size, met, base_score, total / log(10), np.array(rare, np.int64), np.array(often, np.int32)))
+                    row += 1
             yield pd.DataFrame(rows, columns=["row", "doc_id", "n_tokens", "met", "base", "score", "rare", "often"])
 
     return score

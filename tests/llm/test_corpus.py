@@ -207,6 +207,14 @@ def test_lattice_adds_up_all_segmentations():
     model.add_usage(b"abab", 3, usage)
     assert sum(len(p) * n for p, n in usage.items()) == pytest.approx(3 * len(said))
     assert np.isfinite(model.word("né".encode()))
+    words = [b"abab", b"", "né".encode(), b"c", b"ab" * 50, b"abab"]
+    assert model.words(words) == pytest.approx([model.word(w) for w in words])
+    each = {}
+    for n, word in enumerate(words):
+        if word:
+            model.add_usage(word, n, each)
+    together = model.usage(words, list(range(len(words))))
+    assert {p: together.get(p, 0) for p in each} == pytest.approx(each, abs=1e-3)
 
 
 def test_language_model_scores(documents, texts):
