@@ -19,8 +19,9 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 LINE_PATTERN = r"(?s)^[+-]?[0-9]+::[+-]?[0-9]+::[+-]?[0-9]+(\.[0-9]+)?(::.*)?\z"
 # Fields beyond the fourth are never read, so the split stops there.
 MAX_FIELDS = 5
-# Largest accepted epoch second for an event time: 9999-12-31 23:59:59 UTC.
-MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second for an event time: what a timestamp's 64-bit microseconds can hold, with
+# a day to spare for the end of the window around it.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000 - 86_400
 
 
 def fields(value: Column) -> Column:

@@ -11,20 +11,21 @@ batches minus the delay (10 minutes); an event whose window ends at or before it
 watermark is dropped; a window is emitted once, when the watermark passes its end.
 
 The job keeps its state in tables under its base folder, written idempotently from
-``foreachBatch``: kept rows staged by (day of window, micro-batch id), and the running maximum
-event time per micro-batch.  Emitted windows go to the output under the micro-batch that
-closed them, so each window is written by exactly one micro-batch.  A micro-batch computes
-the per-interval watermarks of its own intervals (a cumulative maximum over one row per
-interval), filters late rows, stages the rest, and emits the windows that its final watermark closes by reading exactly those
-windows' staged rows (partition pruning on the window id).  Replaying a micro-batch reads the
-same prior state and overwrites the same partitions, so no window is lost or repeated.
+``foreachBatch``: kept rows staged by (day of window, micro-batch id), and per micro-batch the
+latest received-at interval, its latest event time and that of all intervals before it.  A
+micro-batch may end within an interval, so only intervals before the latest one close windows
+for good: those are written once, under the micro-batch that closed them.  Windows that the
+latest interval closes are worked out when the result is read.  The result is thus the same
+however micro-batches cut the messages, as long as those arrive in the order of ``received_at``.
+Replaying a micro-batch reads the same prior state and overwrites the same partitions, so no
+window is lost or repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import events as E
@@ -34,6 +35,7 @@ from reelrank.streaming.common import (
     minute_id,
     overwrite_partitions,
     path_exists,
+    read_partition_range,
     read_partitions,
     run_to_end,
     start_foreach_batch,
@@ -61,20 +63,13 @@ class WindowedRecommender:
         self.window_us = window_seconds * _US
         self.delay_us = delay_seconds * _US
 
-    def _previous_max(self, epoch: int):
-        """Latest event time (microseconds) over all earlier micro-batches, or None.
-
-        Every micro-batch records the running maximum, so the row of the previous micro-batch
-        holds it; progress rows are bucketed by micro-batch id, so one bucket is read.
-        """
+    def _previous(self, epoch: int) -> Row | None:
+        """Progress after the previous micro-batch; rows are bucketed by id, so one bucket is read."""
         if epoch == 0:
             return None
         prev = epoch - 1
         df = read_partitions(self.spark, self.progress, "bucket", [prev // PROGRESS_BUCKET])
-        if df is None:
-            return None
-        row = df.where(F.col("epoch") == prev).select("max_event_us").first()
-        return None if row is None else row[0]
+        return None if df is None else df.where(F.col("epoch") == prev).first()
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         batch = spread(batch).persist()
@@ -94,15 +89,19 @@ class WindowedRecommender:
             minute_id(F.col("received_at"), BATCH_SECONDS).alias("batch_id"),
         ).persist()
         try:
-            prev_max = self._previous_max(epoch)
+            prev = self._previous(epoch)
             # Watermark of each received-at interval: the latest event time of the intervals
             # before it (earlier micro-batches included) minus the delay.  One row per interval.
-            per_interval = rows.groupBy("batch_id").agg(F.max("event_us").alias("_ivl_max"))
+            intervals = rows.select("batch_id", "event_us")
+            if prev is not None:
+                latest = self.spark.createDataFrame([(prev["batch_id"], prev["latest_us"])], "batch_id long, event_us long")
+                intervals = intervals.union(latest)
             before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-            prior = F.max("_ivl_max").over(before)
-            if prev_max is not None:
-                prior = F.greatest(prior, F.lit(prev_max))
-            wm = per_interval.select("batch_id", (prior - F.lit(self.delay_us)).alias("_wm_us"))
+            earlier = F.max("latest_us").over(before)
+            if prev is not None:
+                earlier = F.greatest(earlier, F.lit(prev["earlier_us"]).cast("long"))
+            intervals = intervals.groupBy("batch_id").agg(F.max("event_us").alias("latest_us")).withColumn("earlier_us", earlier)
+            wm = intervals.select("batch_id", (F.col("earlier_us") - F.lit(self.delay_us)).alias("_wm_us"))
             window_id = F.floor(F.col("event_us") / F.lit(self.window_us)).cast("long")
             with_wm = rows.join(wm, "batch_id").withColumn("window_id", window_id)
             window_end = (F.col("window_id") + 1) * F.lit(self.window_us)
@@ -113,55 +112,60 @@ class WindowedRecommender:
                             F.lit(epoch).alias("epoch")),
                 self.staging, ["wday", "epoch"],
             )
-            extent = rows.agg(F.min("event_us").alias("lo"), F.max("event_us").alias("hi")).first()
-            known = [v for v in (prev_max, extent["hi"]) if v is not None]
-            new_max = max(known) if known else None
-            self._record(epoch, new_max)
-            if new_max is not None:
-                # Without an earlier watermark every staged row is from this micro-batch.
-                first_window = extent["lo"] // self.window_us if prev_max is None else None
-                self._emit(prev_max, new_max, epoch, first_window)
+            now = intervals.orderBy(F.desc("batch_id")).first()
+            if now is not None:
+                self._record(epoch, now)
+                closed = self._closed(prev and prev["earlier_us"], now["earlier_us"])
+                if closed is not None:
+                    overwrite_partitions(closed.withColumn("epoch", F.lit(epoch)), self.output, ["epoch"])
         finally:
             rows.unpersist()
 
-    def _record(self, epoch: int, running_max) -> None:
-        """Store the running maximum event time after this micro-batch (idempotent per id)."""
-        row = self.spark.createDataFrame([(epoch, running_max, epoch // PROGRESS_BUCKET)],
-                                         "epoch long, max_event_us long, bucket long")
+    def _record(self, epoch: int, now: Row) -> None:
+        """Store the latest interval and the event times up to it (idempotent per micro-batch)."""
+        row = self.spark.createDataFrame(
+            [(epoch, now["batch_id"], now["latest_us"], now["earlier_us"], epoch // PROGRESS_BUCKET)],
+            "epoch long, batch_id long, latest_us long, earlier_us long, bucket long")
         overwrite_partitions(row.coalesce(1), self.progress, ["bucket", "epoch"])
 
-    def _emit(self, prev_max, new_max, epoch: int, first_window: int | None) -> None:
-        """Emit every window whose end passed the watermark in this micro-batch."""
-        new_wm = new_max - self.delay_us
-        hi = new_wm // self.window_us - 1  # last window with end <= new watermark
-        lo = None if prev_max is None else (prev_max - self.delay_us) // self.window_us  # first not yet closed
-        if lo is not None and lo > hi:
-            return
-        first_day = (lo if lo is not None else first_window) // WINDOWS_PER_DAY
-        staged = read_partitions(self.spark, self.staging, "wday", range(first_day, hi // WINDOWS_PER_DAY + 1))
+    def _closed(self, old_us: int | None, new_us: int | None) -> DataFrame | None:
+        """Rows of the windows that close when the latest event time goes from ``old_us`` to ``new_us``."""
+        if new_us is None:
+            return None
+        first = None if old_us is None else (old_us - self.delay_us) // self.window_us  # first still open
+        last = (new_us - self.delay_us) // self.window_us - 1
+        if first is not None and first > last:
+            return None
+        staged = read_partition_range(self.spark, self.staging, "wday",
+                                      None if first is None else first // WINDOWS_PER_DAY, last // WINDOWS_PER_DAY)
         if staged is None:
-            return
-        staged = staged.where(F.col("window_id") <= hi)
-        if lo is not None:
-            staged = staged.where(F.col("window_id") >= lo)
+            return None
+        staged = staged.where(F.col("window_id") <= last)
+        if first is not None:
+            staged = staged.where(F.col("window_id") >= first)
         best = E.best_rated_items(staged, keys=("window_id", "uid"))
         nb = self.load_nearest().select("mid", F.col("sim_id").alias("_nbr"))
-        out = best.join(nb, "mid").select(
-            "window_id",
+        return best.join(nb, "mid").select(
             F.timestamp_micros(F.col("window_id") * F.lit(self.window_us)).alias("window_start"),
             F.timestamp_micros((F.col("window_id") + 1) * F.lit(self.window_us)).alias("window_end"),
             "uid",
             F.col("_nbr").cast("int").alias("mid"),
             F.col("rating").cast("double").alias("rating"),
         )
-        overwrite_partitions(out.withColumn("epoch", F.lit(epoch)), self.output, ["epoch"])
 
     def result(self) -> DataFrame:
-        """Emitted rows: ``window_start, window_end, uid, mid, rating``."""
-        if not path_exists(self.spark, self.output):
-            return self.spark.createDataFrame(
-                [], "window_start timestamp, window_end timestamp, uid int, mid int, rating double")
-        return self.spark.read.parquet(self.output).select("window_start", "window_end", "uid", "mid", "rating")
+        """All windows closed so far: ``window_start, window_end, uid, mid, rating``."""
+        found = self.spark.createDataFrame(
+            [], "window_start timestamp, window_end timestamp, uid int, mid int, rating double")
+        if path_exists(self.spark, self.output):
+            found = self.spark.read.parquet(self.output).select(*found.columns)
+        if path_exists(self.spark, self.progress):
+            now = self.spark.read.parquet(self.progress).orderBy(F.desc("epoch")).first()
+            times = [us for us in (now["earlier_us"], now["latest_us"]) if us is not None]
+            closed = self._closed(now["earlier_us"], max(times))
+            if closed is not None:
+                found = found.union(closed)
+        return found
 
 
 def run_windowed(spark: SparkSession, stream: DataFrame, base: str, load_nearest: Callable[[], DataFrame],
