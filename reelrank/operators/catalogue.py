@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators import ratings as R
+
 
 def normalised_title(title: Column) -> Column:
     """Lower case, trimmed, inner runs of white space collapsed to one space."""
@@ -33,6 +35,31 @@ def catalogue_duplicates(movies: DataFrame) -> DataFrame:
         "mid", "imdb_id", "canonical_mid", "n_entries", (F.col("_t") == F.col("_ct")).alias("same_title"))
 
 
+def film_ids(movies: DataFrame) -> DataFrame:
+    """``mid`` and ``film`` (the smallest mid with the same external id) of every repeated entry.
+
+    External ids are compared exactly; missing and blank ones match nothing.
+    """
+    known = movies.where(F.col("imdb_id").rlike(r"\S")).select(F.col("mid").cast("int").alias("mid"), "imdb_id")
+    films = known.groupBy("imdb_id").agg(F.min("mid").alias("film"))
+    return known.join(films, "imdb_id").where(F.col("mid") != F.col("film")).select("mid", "film")
+
+
+def unify_ratings(movie_ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Cleaned ratings with each film's entries under one id.
+
+    One row per (uid, film): ``uid, mid`` (the film's id), ``rating, rated_at, id, from_mid`` of the
+    user's latest usable rating of any of its entries.
+    """
+    ratings = R.to_ratings(movie_ratings).where(R.valid_rating(F.col("rating"))).join(films, "mid", "left")
+    latest = F.struct(F.col("rated_at").isNotNull(), F.col("rated_at"), F.col("id"))
+    return (
+        ratings.groupBy("uid", F.coalesce("film", "mid").alias("film"))
+        .agg(F.max_by(F.struct("rating", "rated_at", "id", "mid"), latest).alias("kept"))
+        .select("uid", F.col("film").alias("mid"), "kept.rating", "kept.rated_at", "kept.id", F.col("kept.mid").alias("from_mid"))
+    )
+
+
 def with_titles(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
     """Recommendation rows with the catalogue's title, release year and poster.
 

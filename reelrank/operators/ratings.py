@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions import lines as L
+
 RATING_COLUMNS = ["uid", "mid", "rating", "rated_at", "id"]
 MIN_RATING = 0.5
 MAX_RATING = 5.0
@@ -122,3 +124,22 @@ def count_rows(datasets: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         for name, (df, key) in datasets.items()
     ]
     return union_all(*rows)
+
+
+def rating_drift(movie_ratings: DataFrame, rating_inserts: DataFrame) -> DataFrame:
+    """Per UTC month of ``rated_at``: ``month, n_ratings, mean_rating, late_share``.
+
+    All usable ratings count, repeated rows of one id once.  ``late_share`` is the share stored
+    more than an hour after ``rated_at``, among those whose storage time is known (NULL when none
+    is).  Both tables are aggregated and joined on the row id; only one row a month is left after
+    the partial aggregation.
+    """
+    ratings = to_ratings(movie_ratings).where(valid_rating(F.col("rating")) & F.col("rated_at").isNotNull())
+    ratings = ratings.groupBy("id").agg(F.min("rated_at").alias("rated_at"), F.min("rating").alias("rating"))
+    stored = rating_inserts.groupBy("id").agg(F.min("stored_at").alias("stored_at"))
+    late = F.unix_micros("stored_at") - F.unix_micros("rated_at") > 3_600_000_000
+    return (
+        ratings.join(stored, "id", "left")
+        .groupBy(F.trunc(L.utc_date(F.col("rated_at")), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"), F.avg(late.cast("int")).alias("late_share"))
+    )

@@ -652,3 +652,46 @@ def recommendations_with_titles(spark: SparkSession, folder: str) -> DataFrame:
 RECOMMENDATIONS_WITH_TITLES_SQL = "WITH " + TOP5_CTE + """
 SELECT t.uid, t.mid, t.rating, t.rank, m.title, m.release_year, m.poster
 FROM top5 t LEFT JOIN movies m ON t.mid = m.mid"""
+
+
+def unify_movie_ids(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Ratings of films that were entered twice, brought together under one movie id.
+
+    Writes ``ratings`` and ``movies`` (the catalogue with one row per film) under ``location`` and
+    returns the ratings.
+    """
+    target = location or run_folder(spark, "unified")
+    movies = I.table(spark, folder, "movies")
+    films = K.film_ids(movies)
+    TB.write_table(movies.join(films, "mid", "left_anti"), f"{target}/movies")
+    TB.write_table(K.unify_ratings(I.table(spark, folder, "movie_ratings"), films), f"{target}/ratings")
+    return spark.read.parquet(f"{target}/ratings")
+
+
+UNIFY_MOVIE_IDS_SQL = r"""
+WITH films AS (
+    SELECT mid, min(mid) OVER (PARTITION BY imdb_id) AS film FROM movies WHERE regexp_matches(imdb_id, '\S')
+),
+placed AS (
+    SELECT r.uid, coalesce(f.film, r.mid) AS film, r.rating, r.rated_at, r.id, r.mid
+    FROM movie_ratings r LEFT JOIN films f ON r.mid = f.mid
+    WHERE r.uid IS NOT NULL AND r.mid IS NOT NULL AND NOT isnan(r.rating) AND r.rating BETWEEN 0.5 AND 5
+)
+SELECT CAST(uid AS INTEGER) AS uid, CAST(film AS INTEGER) AS mid, rating, rated_at, id, CAST(mid AS INTEGER) AS from_mid
+FROM (SELECT *, row_number() OVER (PARTITION BY uid, film ORDER BY rated_at DESC NULLS LAST, id DESC) AS place FROM placed)
+WHERE place = 1"""
+
+
+def rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, their mean and the share stored late for each month, to decide when to retrain."""
+    return R.rating_drift(I.table(spark, folder, "movie_ratings"), I.table(spark, folder, "rating_inserts"))
+
+
+RATING_DRIFT_SQL = """
+WITH r AS (
+    SELECT DISTINCT id, rated_at, rating FROM movie_ratings
+    WHERE uid IS NOT NULL AND mid IS NOT NULL AND rated_at IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5
+)
+SELECT CAST(date_trunc('month', timezone('UTC', r.rated_at)) AS DATE) AS month, count(*) AS n_ratings,
+       avg(r.rating) AS mean_rating, avg(CAST(i.stored_at > r.rated_at + INTERVAL 1 HOUR AS INTEGER)) AS late_share
+FROM r LEFT JOIN rating_inserts i ON r.id = i.id GROUP BY 1"""

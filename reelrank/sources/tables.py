@@ -21,6 +21,8 @@ MOVIE_RATINGS_SCHEMA = T.StructType(
     ]
 )
 
+RATING_INSERTS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("stored_at", T.TimestampType())])
+
 RATING_EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("msg_id", T.LongType()),
@@ -63,6 +65,7 @@ SIMILAR_ITEMS_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "movie_ratings": MOVIE_RATINGS_SCHEMA,
+    "rating_inserts": RATING_INSERTS_SCHEMA,
     "rating_events": RATING_EVENTS_SCHEMA,
     "movies": MOVIES_SCHEMA,
     "movie_factors": MOVIE_FACTORS_SCHEMA,

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["movie_ratings", "rating_events", "movies", "movie_factors", "user_factors"]
+TABLES = ["movie_ratings", "rating_inserts", "rating_events", "movies", "movie_factors", "user_factors"]
 
 
 def data_dir() -> str:

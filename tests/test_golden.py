@@ -7,8 +7,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import catalogue as K
 from reelrank.operators import evaluation as V
 from reelrank.operators import events as E
+from reelrank.operators import ratings as R
 from reelrank.operators import recommend as C
 from reelrank.operators import similarity as S
 
@@ -114,3 +116,19 @@ def test_rmse_is_null_when_nothing_is_scored(spark, items):
     test = spark.createDataFrame([(9, 1, 4.0)], "uid int, mid int, rating double")
     row = V.rmse(test, users, items).first()
     assert (row.n_test, row.n_scored, row.rmse, row.rmse_all) == (1, 0, None, None)
+
+
+def test_monthly_drift_and_unified_films(spark):
+    """Made-up ratings: a repeated row, a late one, one without a storage time, and a film entered twice."""
+    ratings = spark.sql("""
+        SELECT * FROM VALUES (1L, 1L, 10L, 4D, timestamp'2024-01-31 23:30:00Z'), (1L, 1L, 10L, 4D, timestamp'2024-01-31 23:30:00Z'),
+        (2L, 1L, 11L, 2D, timestamp'2024-01-05 00:00:00Z'), (3L, 2L, 11L, 5D, timestamp'2024-02-01 00:00:00Z'),
+        (4L, 2L, 12L, 9D, timestamp'2024-02-01 00:00:00Z') AS t(id, uid, mid, rating, rated_at)""")
+    stored = spark.sql("SELECT * FROM VALUES (1L, timestamp'2024-02-01 00:30:01Z'), (2L, timestamp'2024-01-05 01:00:00Z') AS t(id, stored_at)")
+    months = {(r.month.isoformat(), r.n_ratings, r.mean_rating, r.late_share) for r in R.rating_drift(ratings, stored).collect()}
+    assert months == {("2024-01-01", 2, 3.0, 0.5), ("2024-02-01", 1, 5.0, None)}
+    movies = spark.createDataFrame([(10, "tt1"), (11, "tt1"), (12, " "), (13, " "), (14, None)], "mid long, imdb_id string")
+    films = K.film_ids(movies)
+    assert [tuple(r) for r in films.collect()] == [(11, 10)]
+    kept = K.unify_ratings(ratings, films).select("uid", "mid", "rating", "from_mid").collect()
+    assert sorted(tuple(r) for r in kept) == [(1, 10, 4.0, 10), (2, 10, 5.0, 11)]
