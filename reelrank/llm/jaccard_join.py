@@ -7,8 +7,8 @@ Each document picks its own k by the estimated cost of both; a pair then has to
 many elements as the smaller k of the two asks for.
 
 Groups of near copies are not expanded into all their pairs.  Equal sets are merged first.
-Then every document is checked against one neighbour, which joins most of a group, and after
-that only pairs from different groups are candidates.
+Then every document is checked against one neighbour of another group, a few times over, which
+joins most of a group, and after that only pairs from different groups are candidates.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ COUNTER_BITS = 22
 SEGMENT = 1 << 16
 MOST_MATCHES = 8
 STEPS_A_DOUBLING = 4
+NEAREST_ROUNDS = 3
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -151,6 +152,24 @@ def _band(n: Column) -> Column:
     return F.floor(F.log(n.cast("double")) / math.log(1.05)).cast("int")
 
 
+def _nearest(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each document the one of another group that it meets most often, as pairs (a, b).
+
+    Of the documents that meet in an element, only the likeliest original counts: that with the
+    fewest rarer elements.
+    """
+    placed = postings.join(groups.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left").select(
+        "element", "place", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    centres = placed.groupBy("element").agg(F.min(F.struct("place", "doc_id", "component")).alias("centre")).select(
+        "element", F.col("centre.doc_id").alias("b"), F.col("centre.component").alias("other")
+    )
+    return (
+        placed.join(centres, "element").filter("component <> other").groupBy(F.col("doc_id").alias("a"), "b").count()
+        .groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
+    )
+
+
 def _across_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs from different groups that match often enough for a link to be possible.
 
@@ -227,15 +246,10 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     postings = postings.join(active.select("doc_id"), "doc_id", "left_semi")
     sets = materialize(texts.join(active.select("doc_id"), "doc_id", "left_semi").mapInPandas(_sets(size), "id long, elements array<long>"), "sets")
 
-    # Of the documents that meet in an element, the one that has the fewest rarer elements is
-    # the likeliest original; each document is checked against the one it meets most often.
-    centres = postings.groupBy("element").agg(F.min(F.struct("place", "doc_id")).alias("centre")).select("element", "centre.doc_id")
-    centres = centres.withColumnRenamed("doc_id", "b")
-    nearest = (
-        postings.join(centres, "element").filter("doc_id <> b").groupBy(F.col("doc_id").alias("a"), "b").count()
-        .groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-    )
-    groups = connected(_verified(nearest, sets, percent))
+    groups = spark.createDataFrame([], "id long, component long")
+    for _ in range(NEAREST_ROUNDS):
+        links = _verified(_nearest(postings, groups), sets, percent)
+        groups = connected(links.union(groups.select("id", "component")))
     links = _verified(_across_groups(postings, groups, percent), sets, percent)
     groups = connected(links.union(groups.select("id", "component")))
 
