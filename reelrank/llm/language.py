@@ -116,7 +116,9 @@ def train(documents: DataFrame) -> LanguageModel:
     totals[by_trigram["trigram"], by_trigram["lang"].map(number).astype(int)] += by_trigram["n"]
     scripts = counts[counts["trigram"] < 0].pivot_table(index="script", columns="lang", values="n", aggfunc="sum", fill_value=0)
     scripts = scripts.reindex(columns=languages, fill_value=0)
-    by_script = {name: (row / max(1, row.sum()) > 0.001).to_numpy() for name, row in scripts.iterrows()}
+    # A script's share of each language's own words, so that no language depends on how common the others are.
+    usual = scripts / scripts.sum().clip(lower=1) > 0.001
+    by_script = {name: row.to_numpy() for name, row in usual.iterrows() if row.any()}
     return LanguageModel(languages, np.log(totals / totals.sum(axis=0)).astype(np.float32), by_script)
 
 

@@ -181,6 +181,14 @@ def test_mixed_languages_are_labelled_in_spans(spark):
     assert [found[i]["lang_pred"] for i in range(5)] == ["de", "und", "und", "ru", "und"]
 
 
+def test_a_rare_language_keeps_its_texts_beside_a_very_common_one(spark):
+    known = [("the house and the garden are here " * 2000, "en")] * 10 + [("la casa y el jardín están aquí " * 10, "es")]
+    model = language.train(spark.createDataFrame(known, "text string, lang string"))
+    rows = [(0, "el jardín y la casa están aquí"), (1, "the garden and the house are here")]
+    found = by_id(language.identify(spark.createDataFrame(rows, "doc_id long, text string"), model))
+    assert [found[i]["lang_pred"] for i in range(2)] == ["es", "en"]
+
+
 def test_viterbi_equals_all_paths():
     rng = np.random.default_rng(3)
     lengths = np.array([4, 0, 6, 1])
