@@ -2,9 +2,10 @@
 
 Every way to write a word as pieces of an existing vocabulary counts: a forward recursion in
 log space adds up the probabilities of all segmentations, so the score is the probability of the
-text itself and not of one tokenisation.  The vocabulary's pieces, and the training texts' most
-frequent words as pieces of their own, get their probabilities from all training texts: first
-from one segmentation of each word, then from all of them, weighted (expectation maximisation).
+text itself and not of one tokenisation.  The vocabulary's pieces, and every word that the
+training texts repeat as a piece of its own, get their probabilities from all training texts:
+first from one segmentation of each word, then from all of them, weighted (expectation
+maximisation).  Words as pieces stay in a table, since their number grows with the texts.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from reelrank.session import materialize, ship_package
 
 WORD_END = b" "
+# Words handed to every task, which saves joining them; scores don't depend on it.
 COMMON_WORDS = 1 << 17
+# Words that occur this often are pieces of their own.
+WHOLE_WORD_COUNT = 2
 FLUSH_WORDS = 1_000_000
 SMOOTHING = 0.1
 ROUNDS = 2
-LONGEST_PIECE = 32
 HASH_BASE = np.uint64(0x100000001B3)
 BLOCK_WORDS = 4096
 # Words up to this length run through the recursion together; longer ones, one by one.
@@ -36,6 +39,8 @@ LONGEST_TOGETHER = 64
 TEXTS_TOGETHER = 256
 # Taken off the count of a whole word, so that rare words are left to smaller pieces.
 DISCOUNT = 1.0
+# Words with their count as a piece of its own (``whole``) and, marked, smaller pieces with theirs.
+PIECES = "word binary, n long, whole double, piece boolean"
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -78,14 +83,20 @@ def _count_pieces(definition: str) -> Callable[[Iterator[pd.DataFrame]], Iterato
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, spell, spelt = _vocabulary(definition)
         counts: Counter[str] = Counter()
+        ended = "</w>"
         for batch in batches:
-            for word, n in zip(batch["word"], batch["n"], strict=True):
+            whole = np.zeros(len(batch))
+            for i, (word, n) in enumerate(zip(batch["word"], batch["n"], strict=True)):
                 if word:
-                    for token in model.tokenize(spell(bytes(word).decode())):
-                        counts[token.value] += n
-        ended = "</w>"
+                    spelling = spell(bytes(word).decode())
+                    values = [token.value for token in model.tokenize(spelling)]
+                    for value in values:
+                        counts[value] += n
+                    if n >= WHOLE_WORD_COUNT and values != [spelling + ended]:
+                        whole[i] = n
+            yield pd.DataFrame({"word": batch["word"], "n": batch["n"], "whole": whole, "piece": False})
         pieces = [b"".join(spelt[c] for c in value.removesuffix(ended)) + WORD_END * value.endswith(ended) for value in counts]
-        yield pd.DataFrame({"piece": pieces, "n": list(counts.values())})
+        yield pd.DataFrame({"word": pieces, "n": 0, "whole": list(map(float, counts.values())), "piece": True})
 
     return count
 
@@ -116,11 +127,12 @@ class Lattice:
     """Log-probabilities of words over all their segmentations into pieces.
 
     ``word`` and ``add_usage`` take one word; ``words`` and ``usage`` do the same for many, with
-    the recursion run over all words of one length together.
+    the recursion run over all words of one length together.  ``total`` is the logarithm of the
+    count that stands for probability 1.
     """
 
-    def __init__(self, pieces: dict[bytes, float], end: float) -> None:
-        self.pieces, self.end = pieces, end
+    def __init__(self, pieces: dict[bytes, float], end: float, total: float = 0.0) -> None:
+        self.pieces, self.end, self.total = pieces, end, total
         self.longest = max(map(len, pieces), default=1)
         self.names = list(pieces)
         hashes = np.zeros(len(pieces), np.uint64)
@@ -169,24 +181,38 @@ class Lattice:
                 found[i] = self.word(word)
         return found
 
+    def whole(self, counts: np.ndarray) -> np.ndarray:
+        """Log-probabilities of words as pieces of their own, from their counts as such."""
+        return np.log(counts, out=np.full(len(counts), -np.inf), where=counts > 0) - self.total
+
     def usage(self, words: list[bytes], often: list[int]) -> dict[bytes, float]:
         """How often the words, with their counts, are expected to use each piece."""
-        used = np.zeros(len(self.names) + 1)
+        return self.usage_beside(words, np.array(often), np.full(len(words), -np.inf))[0]
+
+    def usage_beside(self, words: list[bytes], often: np.ndarray, whole: np.ndarray) -> tuple[dict[bytes, float], np.ndarray]:
+        """``usage`` where words can be pieces of their own too, with log-probabilities ``whole``.
+
+        Also returns how often each word is expected to be written in smaller pieces.
+        """
+        used, smaller = np.zeros(len(self.names) + 1), np.zeros(len(words))
         usual = [i for i, word in enumerate(words) if 0 < len(word) <= LONGEST_TOGETHER]
         for at, forward, arcs in self._forward([words[i] for i in usual]) if usual else ():
             share = np.zeros(forward.shape)
-            share[:, -1] = np.take(often, np.take(usual, at))
+            places, found = np.take(usual, at), forward[:, -1]
+            share[:, -1] = smaller[places] = often[places] * np.exp(found - np.logaddexp(found, whole[places]))
             for stop in range(len(arcs), 0, -1):
                 pieces = arcs[stop - 1]
                 first = stop - pieces.shape[1]
                 part = share[:, stop, None] * np.exp(forward[:, first:stop] + self.scores[pieces] - forward[:, stop, None])
                 share[:, first:stop] += part
                 used += np.bincount(pieces.ravel(), part.ravel(), len(used))
-        found = {self.names[i]: float(used[i]) for i in np.flatnonzero(used[:-1])}
-        for word, n in zip(words, often, strict=True):
+        usage = {self.names[i]: float(used[i]) for i in np.flatnonzero(used[:-1])}
+        for i, word in enumerate(words):
             if len(word) > LONGEST_TOGETHER:
-                self.add_usage(word, n, found)
-        return found
+                found = self.word(word)
+                smaller[i] = often[i] * np.exp(found - np.logaddexp(found, whole[i]))
+                self.add_usage(word, smaller[i], usage)
+        return usage, smaller
 
     def word(self, word: bytes) -> float:
         """Natural logarithm of the marginal probability; the empty word is a text's end."""
@@ -207,7 +233,7 @@ class Lattice:
             forward.append(top if len(paths) == 1 else top + log(sum([exp(path - top) for path in paths])))
         return forward[-1]
 
-    def add_usage(self, word: bytes, n: int, usage: dict[bytes, float]) -> None:
+    def add_usage(self, word: bytes, n: float, usage: dict[bytes, float]) -> None:
         """Add how often ``n`` occurrences of a word are expected to use each piece."""
         said, get = word + WORD_END, self.pieces.get
         size = len(said)
@@ -235,29 +261,42 @@ def _count_usage(lattice: Lattice) -> Callable[[Iterator[pd.DataFrame]], Iterato
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         usage: dict[bytes, float] = {}
         for batch in batches:
-            for piece, n in lattice.usage([bytes(word) for word in batch["word"]], batch["n"].tolist()).items():
+            often, whole = batch["n"].to_numpy(), batch["whole"].to_numpy()
+            found, smaller = lattice.usage_beside([bytes(word) for word in batch["word"]], often, lattice.whole(whole))
+            for piece, n in found.items():
                 usage[piece] = usage.get(piece, 0.0) + n
-        yield pd.DataFrame({"piece": list(usage), "n": list(usage.values())})
+            whole = np.where(whole > 0, np.maximum(often - smaller - DISCOUNT, 0.0), 0.0)
+            yield pd.DataFrame({"word": batch["word"], "n": often, "whole": whole, "piece": False})
+        yield pd.DataFrame({"word": list(usage), "n": 0, "whole": list(usage.values()), "piece": True})
 
     return count
 
 
-def make_lattice(counts: dict[bytes, float], ends: int) -> Lattice:
+def make_lattice(counts: dict[bytes, float], ends: int, whole: float = 0.0) -> Lattice:
     """Probabilities of pieces and of a text's end from their counts, smoothed.
 
     Each byte that UTF-8 uses is a piece, within a word and with the word's end, so no word is
-    impossible.
+    impossible.  ``whole`` is the count of all words that are pieces of their own.
     """
     smoothed = {bytes([b]) + tail: SMOOTHING for b in range(0xF5) if b != 0x20 for tail in (b"", WORD_END)}
     for piece, n in counts.items():
         smoothed[piece] = smoothed.get(piece, 0.0) + n
-    total = log(sum(smoothed.values()) + ends + SMOOTHING)
-    return Lattice({piece: log(n) - total for piece, n in smoothed.items()}, log(ends + SMOOTHING) - total)
+    total = log(sum(smoothed.values()) + ends + SMOOTHING + whole)
+    return Lattice({piece: log(n) - total for piece, n in smoothed.items()}, log(ends + SMOOTHING) - total, total)
+
 
+def _learn(counts: DataFrame, count: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], ends: int) -> tuple[DataFrame, Lattice]:
+    """Words with their counts as pieces of their own, and the lattice of all smaller pieces."""
+    found = materialize(counts.mapInPandas(count, PIECES), "pieces")
+    words = found.filter("not piece").drop("piece")
+    pieces = found.filter("piece").groupBy("word").agg(F.sum("whole")).collect()
+    whole = words.agg(F.sum("whole")).first()[0] or 0.0
+    return words, make_lattice({bytes(piece): n for piece, n in pieces if n > 0}, ends, whole)
 
-def _score(lattice: Lattice, common: dict[bytes, int], tokens: int, scale: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+
+def _score(lattice: Lattice, common: dict[bytes, tuple[int, float]], scale: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        base = {word: log10((n + 0.5) / scale) for word, n in common.items()}
+        base = {word: log10((n + 0.5) / scale) for word, (n, _) in common.items()}
         known: dict[bytes, float] = {}
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
@@ -268,23 +307,25 @@ def _score(lattice: Lattice, common: dict[bytes, int], tokens: int, scale: float
                 if len(known) > FLUSH_WORDS // 2:
                     known = {}
                 new = list(set().union(*texts).difference(known))
-                known.update(zip(new, lattice.words(new).tolist(), strict=True))
+                whole = lattice.whole(np.array([common[word][1] if word in common else 0.0 for word in new]))
+                known.update(zip(new, np.logaddexp(lattice.words(new), whole).tolist(), strict=True))
                 for doc_id, counted in zip(part["doc_id"], texts, strict=True):
                     total = base_score = 0.0
                     met = size = 0
-                    rare, often = [], []
+                    rare, often, smaller = [], [], []
                     for word, n in counted.items():
-                        total += n * known[word]
                         size += n
                         if word in base:
+                            total += n * known[word]
                             base_score += n * base[word]
                             met += n
                         else:
                             rare.append(key_of(word))
                             often.append(n)
-                    rows.append((row, doc_id, size, met, base_score, total / log(10), np.array(rare, np.int64), np.array(often, np.int32)))
+                            smaller.append(known[word])
+                    rows.append((row, doc_id, size, met, base_score, total, np.array(rare, np.int64), np.array(often, np.int32), np.array(smaller, float)))
                     row += 1
-            yield pd.DataFrame(rows, columns=["row", "doc_id", "n_tokens", "met", "base", "score", "rare", "often"])
+            yield pd.DataFrame(rows, columns=["row", "doc_id", "n_tokens", "met", "base", "said", "rare", "often", "smaller"])
 
     return score
 
@@ -294,8 +335,8 @@ def score_documents(documents: DataFrame, training: DataFrame, vocabulary_file:
 
     ``score`` is the lattice's.  ``base_score`` is that of single words with half a count added
     to each; ``n_known`` of the ``n_tokens`` (words and an end) occur in ``train_tokens``.  Null
-    texts count as empty.  The counts of the 131,072 most frequent words are handed to every
-    task, those of all others are joined, so the vocabulary may be of any size.
+    texts count as empty.  What is known of the 131,072 most frequent words is handed to every
+    task, that of all others is joined, so there may be any number of words.
     """
     ship_package(documents.sparkSession)
     with open(vocabulary_file, encoding="utf-8") as file:
@@ -303,41 +344,41 @@ def score_documents(documents: DataFrame, training: DataFrame, vocabulary_file:
     counts = materialize(
         training.select("text").mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words"
     )
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct, ends = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))
+    ).first()
     scale = tokens + 0.5 * (distinct + 1)
-    pieces = counts.mapInPandas(_count_pieces(definition), "piece binary, n long").groupBy("piece").agg(F.sum("n")).collect()
-    common = {bytes(word): n for word, n in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
-    ends = common.get(b"", 0)
-    usage: dict[bytes, float] = {bytes(piece): n for piece, n in pieces}
-    whole = {word + WORD_END: n for word, n in common.items() if 0 < len(word) < LONGEST_PIECE} if rounds else {}
-    whole = {word: n for word, n in whole.items() if word not in usage}
-    usage |= whole
-    lattice = make_lattice(usage, ends)
+    words, lattice = _learn(counts, _count_pieces(definition), ends)
     for _ in range(rounds):
-        used = counts.mapInPandas(_count_usage(lattice), "piece binary, n double").groupBy("piece").agg(F.sum("n")).collect()
-        usage = {bytes(piece): n - DISCOUNT * (bytes(piece) in whole) for piece, n in used}
-        lattice = make_lattice({piece: n for piece, n in usage.items() if n > 0}, ends)
+        words, lattice = _learn(words, _count_usage(lattice), ends)
+    common = {bytes(word): (n, whole) for word, n, whole in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
 
     scored = materialize(
         documents.select("doc_id", "text").mapInPandas(
-            _score(lattice, common, tokens, scale),
-            "row long, doc_id long, n_tokens long, met long, base double, score double, rare array<long>, often array<int>",
+            _score(lattice, common, scale),
+            "row long, doc_id long, n_tokens long, met long, base double, said double, rare array<long>, often array<int>, smaller array<double>",
         ),
         "scored",
     )
-    by_key = counts.filter(F.length("word") > 0).mapInPandas(_keys, "word long, n long")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "often")).alias("at")).select("row", F.col("at.rare").alias("word"), F.col("at.often").alias("times"))
+    by_key = words.mapInPandas(_keys, "word long, n long, whole double")
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "often", "smaller")).alias("at")).select(
+        "row", F.col("at.rare").alias("word"), F.col("at.often").alias("times"), F.col("at.smaller").alias("smaller")
+    )
     n = F.coalesce("n", F.lit(0))
+    whole = F.when(F.col("whole") > 0, F.log("whole") - F.lit(lattice.total))
+    either = F.greatest("smaller", whole) + F.log1p(F.exp(-F.abs(F.col("smaller") - whole)))
     rest = rare.join(by_key, "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10((n + 0.5) / F.lit(scale))).alias("rest"),
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more"),
+        F.sum(F.col("times") * F.coalesce(either, "smaller")).alias("rest_said"),
     )
-    return scored.drop("rare", "often").join(rest, "row", "left").select(
+    return scored.drop("rare", "often", "smaller").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("met") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
+        ((F.col("said") + F.coalesce("rest_said", F.lit(0.0))) / F.lit(log(10))).alias("score"),
     )
 
 
 def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"word": [key_of(bytes(word)) for word in batch["word"]], "n": batch["n"]})
+        yield pd.DataFrame({"word": [key_of(bytes(word)) for word in batch["word"]], "n": batch["n"], "whole": batch["whole"]})

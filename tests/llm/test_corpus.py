@@ -235,6 +235,19 @@ def test_language_model_scores(documents, texts):
         assert row["score"] < 0
 
 
+def test_every_repeated_word_is_a_piece_of_its_own(spark, monkeypatch):
+    """Made-up words: how many are handed to the tasks doesn't change any score."""
+    rows = [(0, "zqxjkvw " * 9 + "the house " * 40), (1, "qvxzjwk " * 9 + "the garden " * 40), (2, "zqxjkvw"), (3, "wvkjxqz"), (4, "y" * 90)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for most in (1 << 17, 2):
+        monkeypatch.setattr(lattice, "COMMON_WORDS", most)
+        scored = by_id(lattice.score_documents(frame, frame.filter("doc_id < 2"), jobs.word_tokenizer_file()))
+        found.append([scored[i]["score"] for i in range(5)])
+    assert found[1] == pytest.approx(found[0])
+    assert found[1][2] > found[1][3] + 2
+
+
 @pytest.mark.parametrize("version", ["1", "2"])
 def test_archives_convert_with_revisits(spark, tmp_path, version):
     """Made-up records; one payload contains what looks like a record, one URL a space."""
