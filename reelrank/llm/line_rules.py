@@ -55,6 +55,11 @@ def normalised(line: Column) -> Column:
     return F.lower(F.btrim(line, F.lit(BLANKS)))
 
 
+def text_key() -> list[Column]:
+    """``host`` and ``content``, which tell different texts of a host apart."""
+    return [F.coalesce("source", F.lit("")).alias("host"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("content")]
+
+
 def text_facts(documents: DataFrame) -> DataFrame:
     """What the rules need to know of each whole text, from one pass over it.
 
@@ -79,8 +84,7 @@ def text_facts(documents: DataFrame) -> DataFrame:
 
     return documents.select(
         "doc_id",
-        F.coalesce("source", F.lit("")).alias("host"),
-        F.xxhash64(text).alias("content"),
+        *text_key(),
         let(tokens, of_words).alias("w"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(filled, of_lines).alias("l"),
@@ -90,16 +94,17 @@ def text_facts(documents: DataFrame) -> DataFrame:
 def common_lines(facts: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     """Where lines stand that more than ``line_limit`` different texts of their host share.
 
-    One row for each such place: ``doc_id``, ``line`` (hash) and ``n`` (characters).  One text
+    One row for each such place: ``host`` and ``content`` of the text, ``place`` (index of the
+    line), ``line`` (hash) and ``n`` (characters); copies of a text repeat its rows.  One text
     keeps the line, as do its copies; those places are left out.
     """
-    placed = facts.select("doc_id", "host", "content", F.explode("lines").alias("at")).select("doc_id", "host", "content", "at.*")
+    placed = facts.select("host", "content", F.posexplode("lines").alias("place", "at")).select("host", "content", "place", "at.*")
     shared = (
         placed.select("host", "line", "content").distinct()
         .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("content").alias("keeper"))
         .filter(F.col("texts") > line_limit)
     )
-    return placed.join(shared, ["host", "line"]).filter(F.col("content") != F.col("keeper")).select("doc_id", "line", "n")
+    return placed.join(shared, ["host", "line"]).filter(F.col("content") != F.col("keeper")).select("host", "content", "place", "line", "n")
 
 
 def judge(documents: DataFrame, line_limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
@@ -108,18 +113,28 @@ def judge(documents: DataFrame, line_limit: int = LINE_LIMIT, least_left: float
     under ``least_left`` of its characters.
 
     ``removed_lines`` has the hashes of the lines taken out, or null.  Empty and null texts
-    fail.  A null source is a host of its own.
+    fail.  A null source is a host of its own.  Ids may repeat or be null.
     """
+    return _judge(documents, line_limit, least_left).drop("host", "content")
+
+
+def _judge(documents: DataFrame, line_limit: int, least_left: float) -> DataFrame:
+    """``judge`` with ``host`` and ``content``, on which alone a verdict depends."""
     facts = materialize(text_facts(documents), "text-facts")
-    depleted = common_lines(facts, line_limit).groupBy("doc_id").agg(
-        F.sum("n").alias("removed_chars"), F.collect_set("line").alias("removed_lines")
+    # A set of places, so that copies of a text don't add to what it loses.
+    depleted = common_lines(facts, line_limit).groupBy("host", "content").agg(
+        F.collect_set(F.struct("place", "line", "n")).alias("at")
+    ).select(
+        "host", "content",
+        F.aggregate("at", F.lit(0).cast("long"), lambda total, at: total + at["n"]).alias("removed_chars"),
+        F.array_distinct("at.line").alias("removed_lines"),
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, at: total + at["n"])
     removed = F.coalesce("removed_chars", F.lit(0).cast("long"))
     return (
-        facts.withColumns({"base_failed": failed, "line_chars": chars}).drop("lines", "host", "content")
-        .join(depleted, "doc_id", "left")
+        facts.withColumns({"base_failed": failed, "line_chars": chars}).drop("lines")
+        .join(depleted, ["host", "content"], "left")
         .withColumn("removed_chars", removed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("line_chars") - F.col("removed_chars") >= least_left * F.col("line_chars")))
     )
@@ -130,8 +145,10 @@ def clean(documents: DataFrame, line_limit: int = LINE_LIMIT, least_left: float
 
     ``n_chars``, where there is such a column, is set to the new length.
     """
-    verdict = judge(documents, line_limit, least_left).filter("kept").select("doc_id", "removed_lines")
-    row = documents.select("doc_id", F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"))
+    verdict = _judge(documents, line_limit, least_left).filter("kept").groupBy("host", "content").agg(
+        F.first("removed_lines").alias("removed_lines")
+    )
+    row = documents.select(*text_key(), F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"))
     left = F.array_join(
         F.filter(
             F.split("row.text", "\n"),
@@ -141,6 +158,6 @@ def clean(documents: DataFrame, line_limit: int = LINE_LIMIT, least_left: float
     )
     text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(left)
     new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
-    return row.join(verdict, "doc_id").withColumn("new_text", text).select(
+    return row.join(verdict, ["host", "content"]).withColumn("new_text", text).select(
         *[(new[c] if c in new else F.col(f"row.`{c}`")).alias(c) for c in documents.columns]
     )

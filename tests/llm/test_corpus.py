@@ -124,6 +124,18 @@ def test_common_lines_go_from_all_texts_but_one(documents):
     assert len(cleaned) > 40 and len(holders) == 1
 
 
+def test_rows_that_share_or_lack_an_id_are_judged_by_their_text(spark):
+    """Made-up texts, each in three rows; a common line is a third of every one."""
+    line = " ".join(f"c{k}" for k in range(18))
+    own = [" ".join(f"w{i}x{k}" for k in range(25)) for i in range(12)]
+    rows = [(i or None, f"{text}\n{line}", "host") for i, text in enumerate(own)] * 3
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert [r["kept"] for r in line_rules.judge(frame).collect()] == [True] * 36
+    cleaned = Counter(r["text"] for r in line_rules.clean(frame).collect())
+    assert Counter(text.split("\n")[0] for text in cleaned.elements()) == dict.fromkeys(own, 3)
+    assert sum(n for text, n in cleaned.items() if line in text) == 3
+
+
 def test_shards_are_exact_and_uniform(spark):
     rows = spark.range(1003).select(F.col("id").alias("doc_id"), F.lit("x").alias("shard"))
     dealt = sharding.shuffle_into_shards(rows, "doc_id", 7).select("row.doc_id", "row.shard", F.col("shard").alias("to"), "slot").collect()
