@@ -132,6 +132,8 @@ class Codec:
         self._added = added
         self._marks = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self._known: dict[bytes, bytes] = {}
+        self._before: dict[bytes, bytes] = {}
+        self._numbers = [number.to_bytes(4, "little") for number in range(max((model["vocab"] | added).values()) + 1)]
         self._pieces, self._skip = _pieces(model["vocab"] | added, described["decoder"])
 
     def _symbols(self, text: str) -> Iterator[list[int]]:
@@ -156,18 +158,25 @@ class Codec:
             found += self._letters[letter]
         return found
 
-    def _learn(self, word: bytes) -> bytes:
+    def _packed(self, ids: Iterable[int]) -> bytes:
+        return b"".join([self._numbers[number] for number in ids])
+
+    def _find(self, word: bytes) -> bytes:
         text = word.decode()
         letters = LETTERS.match(text) if len(word) <= LONGEST_KEPT else None
-        if letters:
-            found = np.fromiter(self._transducer.tokens(self._plain(letters[0])), "<u4").tobytes()
-            if rest := text[letters.end() :].encode():
-                found += self._known.get(rest) or self._learn(rest)
-        else:
-            found = np.fromiter(self._ids(text), "<u4").tobytes()
+        if not letters:
+            return self._packed(self._ids(text))
+        body = letters[0].lower().encode()
+        if body == word:
+            return self._packed(self._transducer.tokens(self._plain(letters[0])))
+        return b"".join([self._known.get(part) or self._learn(part) for part in (body, text[letters.end() :].encode()) if part])
+
+    def _learn(self, word: bytes) -> bytes:
+        """Tokens of a word that isn't among the latest; frequent words survive when those are full."""
+        found = self._before.get(word) or self._find(word)
         if len(word) <= LONGEST_KEPT:
             if len(self._known) >= MOST_WORDS:
-                self._known.clear()
+                self._before, self._known = self._known, {}
             self._known[word] = found
         return found
 
