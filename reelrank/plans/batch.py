@@ -16,6 +16,7 @@ from reelrank.operators import evaluation as V
 from reelrank.operators import events as E
 from reelrank.operators import ratings as R
 from reelrank.operators import recommend as C
+from reelrank.operators import relations as U
 from reelrank.operators import similarity as S
 from reelrank.plans import inputs as I
 from reelrank.session import materialize, run_folder
@@ -415,6 +416,14 @@ RECOMMEND_FOR_USER_SQL = "WITH " + TOP5_CTE + """
 SELECT uid, mid, rating, rank FROM top5 WHERE uid = (SELECT min(uid) FROM user_factors)"""
 
 
+def user_relations(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The 10 users of most similar taste for every user, as published."""
+    location = location or f"{run_folder(spark, 'user-relations')}/user_relations"
+    relations = U.user_relations(I.table(spark, folder, "user_factors"))
+    TB.write_table(relations, location)
+    return TB.read_table(spark, location, relations.schema)
+
+
 def recommend_users_for_item(spark: SparkSession, folder: str) -> DataFrame:
     """Top 5 users for the most-rated movie."""
     return C.recommend_users_for_items(I.table(spark, folder, "user_factors"), I.table(spark, folder, "movie_factors"),
