@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from gzip import decompress
 from hashlib import sha1
 from uuid import NAMESPACE_URL, uuid5
+from warnings import warn
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,7 @@ from reelrank.session import materialize, run_folder, ship_package
 
 LEAST_REPEATED = 1000
 FILE_BYTES = 32 << 20
+SCHEME = re.compile(rb"[A-Za-z][A-Za-z0-9+.-]*:")
 HEADER_END = b"\r\n\r\n"
 
 # Fields of a record's header line, by the version in the file's first block.
@@ -31,28 +34,47 @@ ARC_FIELDS = {
 }
 
 
+def _header(line: bytes, fields: list[str], lost: bool) -> list[bytes] | None:
+    """The fields of a record's header line; None if the line is something else.
+
+    Where the place of the next header is ``lost``, only a line with a full URL counts as one."""
+    parts = line.rstrip(b"\r").rsplit(b" ", len(fields) - 1)
+    fits = len(parts) == len(fields) and parts[-1].isdigit() and parts[fields.index("date")].isdigit()
+    return parts if fits and (not lost or SCHEME.match(parts[0])) else None
+
+
 def parse_arc(data: bytes) -> Iterator[dict[str, str | bytes]]:
     """The records of an ARC file after its version block: the header line's fields and ``block``.
 
-    URLs may contain spaces: what is too much for the version's fields belongs to them.  Reading
-    stops at a line that is no header, as after a file that was cut off.
+    URLs may contain spaces: what is too much for the version's fields belongs to them.  What is no
+    record, as after a wrong length or a gap, comes as ``skipped``; reading goes on at the next
+    line that is a header.  Files compressed by gzip, record by record or whole, are read as well.
     """
-    fields, at = ARC_FIELDS[b"1"], 0
+    if data.startswith(b"\x1f\x8b"):
+        data = decompress(data)
+    fields, at, lost = ARC_FIELDS[b"1"], 0, None
     while at < len(data):
         stop = data.find(b"\n", at)
-        line = data[at : stop if stop >= 0 else len(data)]
-        if not line.strip():
-            at += len(line) + 1
+        stop = stop if stop >= 0 else len(data)
+        about = data.startswith(b"filedesc:", at)
+        parts = _header(data[at:stop], ARC_FIELDS[b"1"] if about else fields, lost is not None)
+        start = stop + 1
+        end = start + int(parts[-1]) if parts else 0
+        if not parts or end > len(data):
+            if lost is None and data[at:stop].strip():
+                lost = at
+            at = start
             continue
-        parts = line.rstrip(b"\r").rsplit(b" ", len(ARC_FIELDS[b"1"] if line.startswith(b"filedesc:") else fields) - 1)
-        if stop < 0 or not parts[-1].isdigit():
-            return
-        start, at = stop + 1, stop + 1 + int(parts[-1])
-        block = data[start:at]
-        if line.startswith(b"filedesc:"):
+        if lost is not None:
+            yield {"skipped": data[lost:at]}
+            lost = None
+        at, block = end, data[start:end]
+        if about:
             fields = ARC_FIELDS.get(block.split(b" ", 1)[0].strip(), fields)
-        elif len(parts) == len(fields) and len(block) == int(parts[-1]):
+        else:
             yield {name: part.decode("utf-8", "replace") for name, part in zip(fields, parts, strict=True)} | {"block": block}
+    if lost is not None:
+        yield {"skipped": data[lost:]}
 
 
 def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -79,6 +101,9 @@ def _read_arc(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"], strict=True):
             rows = []
             for number, record in enumerate(parse_arc(content)):
+                if "skipped" in record:
+                    warn(f"{path}: {len(record['skipped'])} bytes belong to no record", stacklevel=1)
+                    continue
                 head, payload = _payload(record["block"])
                 date = re.sub(r"\D", "", record["date"]).ljust(14, "0")[:14]
                 stamp = f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:]}Z"
@@ -98,7 +123,8 @@ def convert(spark: SparkSession, arc_folder: str, order: Column, least_repeated:
 
     Of records with the same payload of at least ``least_repeated`` bytes, the one for which
     ``order`` (an expression over ``url``, ``date`` and ``record_id``) is largest becomes the
-    response and the others revisits that refer to it; all other records are responses.
+    response and the others revisits that refer to it; all other records are responses.  Stretches
+    of a file that belong to no record are left out, with a warning in the task's log.
     """
     ship_package(spark)
     files = spark.read.format("binaryFile").load(arc_folder).select("path", "content")

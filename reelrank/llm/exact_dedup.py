@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.rows import map_texts, number_rows
 from reelrank.session import materialize, ship_package
 
 TABLE_BYTES = 64 << 20
@@ -90,8 +91,8 @@ def find_copies(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     """
     ship_package(documents.sparkSession)
     seen = materialize(
-        documents.select("doc_id", "text").mapInPandas(
-            _merge_nearby, "doc_id long, first long, text_sha256 string, hash long, size long, text string"
+        map_texts(
+            documents, _merge_nearby, "doc_id long, first long, text_sha256 string, hash long, size long, text string"
         ),
         "texts",
     )
@@ -110,6 +111,12 @@ def find_copies(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """One row for each different text, that with the largest ``doc_id``; same columns."""
-    kept = find_copies(documents).filter("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*[documents[f"`{c}`"] for c in documents.columns])
+    """One row for each different text, that with the largest ``doc_id``; same columns.
+
+    Of rows that also share their id, or have none, one stays.
+    """
+    rows = number_rows(documents)
+    copies = find_copies(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    ids = rows.select("number", F.col("row.doc_id").alias("own"))
+    kept = copies.select(F.col("doc_id").alias("number"), "keep_id").join(ids, "number").groupBy("keep_id").agg(F.max(F.struct("own", "number")).alias("last"))
+    return rows.join(kept.select("last.number"), "number", "left_semi").select("row.*")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected
+from reelrank.llm.rows import map_texts, number_rows
 from reelrank.session import materialize, ship_package
 
 COUNTER_BITS = 22
@@ -225,7 +226,7 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     The sets are the distinct runs of ``size`` words.  Returns for each row ``doc_id``,
     ``n_shingles`` (the set's size) and ``component_id``, the smallest ``doc_id`` reachable over
     links.  Null, empty and blank texts have no elements and are linked with nothing, themselves
-    a component each.  All links are found: whatever is skipped lies within a group that is
+    a component each.  Every document needs an id of its own.  All links are found: whatever is skipped lies within a group that is
     already connected.
     """
     spark = documents.sparkSession
@@ -233,7 +234,7 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     texts = documents.select("doc_id", "text")
     levels = element_frequencies(texts, size)
     described = materialize(
-        texts.mapInPandas(_describe(size, percent, levels), "doc_id long, n int, content binary, k int, prefix array<long>"), "prefixes"
+        map_texts(texts, _describe(size, percent, levels), "doc_id long, n int, content binary, k int, prefix array<long>"), "prefixes"
     )
     contents = described.filter("n > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
@@ -264,6 +265,12 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
 
 
 def drop_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each linked group, that with the smallest ``doc_id``; same columns."""
-    kept = link_documents(documents, size, percent).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*[documents[f"`{c}`"] for c in documents.columns])
+    """One document of each linked group, that with the smallest ``doc_id``; same columns.
+
+    Rows may share their ids or have none; such a row stays only where no other of its group has one.
+    """
+    rows = number_rows(documents)
+    linked = link_documents(rows.select(F.col("number").alias("doc_id"), "row.text"), size, percent)
+    own = rows.select("number", F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "number").alias("own"))
+    kept = linked.select(F.col("doc_id").alias("number"), "component_id").join(own, "number").groupBy("component_id").agg(F.min("own").alias("first"))
+    return rows.join(kept.select("first.number"), "number", "left_semi").select("row.*")

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.rows import map_texts
 from reelrank.session import ship_package
 
 TRIGRAMS = 1 << 16
@@ -193,7 +194,7 @@ def identify(documents: DataFrame, model: LanguageModel, penalty: float = SWITCH
         return documents.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
                                 F.lit(None).cast("array<struct<lang:string,first:long,n:long>>").alias("spans"))
     texts = documents.select("doc_id", F.when(lettered, F.col("text")).alias("text"))
-    labelled = texts.mapInPandas(
-        _label(model, penalty), "doc_id long, lang_pred string, score double, spans array<struct<lang:string,first:long,n:long>>"
+    labelled = map_texts(
+        texts, _label(model, penalty), "doc_id long, lang_pred string, score double, spans array<struct<lang:string,first:long,n:long>>"
     )
     return labelled.withColumn("lang_pred", F.coalesce("lang_pred", F.lit("und")))

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.rows import map_texts
 from reelrank.session import materialize, ship_package
 
 WORD_END = b" "
@@ -354,8 +355,8 @@ def score_documents(documents: DataFrame, training: DataFrame, vocabulary_file:
     common = {bytes(word): (n, whole) for word, n, whole in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
 
     scored = materialize(
-        documents.select("doc_id", "text").mapInPandas(
-            _score(lattice, common, scale),
+        map_texts(
+            documents, _score(lattice, common, scale),
             "row long, doc_id long, n_tokens long, met long, base double, said double, rare array<long>, often array<int>, smaller array<double>",
         ),
         "scored",

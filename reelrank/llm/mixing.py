@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from reelrank.llm.rows import number_rows
 from reelrank.session import materialize, ship_package
 
 BLOCK = 256
@@ -73,20 +74,23 @@ def _permutation(blocks: int, rng: np.random.Generator) -> tuple[int, int]:
 
 def draw_mixture(
     documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-    block: int = BLOCK, shards: int = SHARDS, seed: int = 0,
+    block: int = BLOCK, shards: int = SHARDS, seed: int = 0, number: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Which parts of which documents a mixture takes, and how often.
 
     The sources, in code-point order with null last, get the weights in turn.  The mixture has
     ``share`` times the words of all documents; a source gives at most ``most`` times its own.
-    Returns the documents' figures (``doc_id``, ``size`` in words, ``source_size``, ``target``)
-    and the parts taken: ``doc_id``, ``first`` (index of the part's first word), ``n`` (words)
-    and ``times``.  Documents without words give nothing.  The number of sources has to be
+    Returns the documents' figures (``number``, ``doc_id``, ``size`` in words, ``source_size``,
+    ``target``) and the parts taken: ``number``, ``first`` (index of the part's first word), ``n``
+    (words) and ``times``.  ``number`` tells rows apart, as ids may be null or repeated; it is
+    made up unless it names a column.  Documents without words give nothing.  The number of sources has to be
     modest: their sizes are looked at together.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = materialize(documents.select("doc_id", "source", size.alias("size")), "sizes")
+    sized = materialize(documents.select(
+        F.monotonically_increasing_id().alias("number") if number is None else F.col(number).alias("number"), "doc_id", "source", size.alias("size")
+    ), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in sources]
@@ -99,51 +103,51 @@ def draw_mixture(
     passes = [[_permutation(b, rng) for _ in range(-(-w // b))] if b else [] for b, w in zip(blocks, wanted, strict=True)]
     table = spark.createDataFrame(
         [(i, r["source"], r["size"], float(t), b, p) for i, (r, t, b, p) in enumerate(zip(sources, targets, blocks, passes, strict=True))],
-        "number int, source string, source_size long, target double, blocks long, passes array<struct<factor:long,shift:long>>",
+        "origin int, source string, source_size long, target double, blocks long, passes array<struct<factor:long,shift:long>>",
     )
 
     slices = max(16, -(-sum(r["rows"] for r in sources) // ROWS_PER_SLICE))
     key = F.xxhash64("doc_id", F.lit(seed))
     numbered = sized.alias("d").join(F.broadcast(table.drop("passes", "blocks")).alias("s"), F.expr("d.source <=> s.source")).select(
-        "doc_id", "size", "number", "source_size", "target", F.pmod(key, F.lit(slices)).alias("slice")
+        "number", "doc_id", "size", "origin", "source_size", "target", F.pmod(key, F.lit(slices)).alias("slice")
     )
-    starts = numbered.groupBy("number", "slice").agg(F.sum("size").alias("n"))
-    before = Window.partitionBy("number").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select("number", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("number", "slice").orderBy(key, "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    starts = numbered.groupBy("origin", "slice").agg(F.sum("size").alias("n"))
+    before = Window.partitionBy("origin").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select("origin", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy("origin", "slice").orderBy(key, "doc_id", "size", "number").rowsBetween(Window.unboundedPreceding, -1)
     laid = (
         numbered.filter("size > 0").withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(starts.withColumnRenamed("start", "slice_start"), ["number", "slice"])
-        .select("doc_id", "size", "number", (F.col("start") + F.col("slice_start")).alias("start"))
+        .join(starts.withColumnRenamed("start", "slice_start"), ["origin", "slice"])
+        .select("number", "size", "origin", (F.col("start") + F.col("slice_start")).alias("start"))
     )
     first, last = F.greatest("start", F.col("block") * block), F.least(F.expr("start + size"), (F.col("block") + 1) * block)
     parts = laid.withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})"))).select(
-        "number", "block", "doc_id", (first - F.col("start")).alias("first"), (last - first).alias("n")
+        "number", "block", "origin", (first - F.col("start")).alias("first"), (last - first).alias("n")
     )
 
     before_shard = np.cumsum(counts, axis=0) - counts
     drawn = spark.createDataFrame(
         [(shard, i, int(before_shard[shard, i]), int(counts[shard, i])) for shard in range(shards) for i in range(len(sources)) if counts[shard, i]],
-        "shard int, number int, first_slot long, slots long",
+        "shard int, origin int, first_slot long, slots long",
     )
     chunk = F.col("chunk") * SLOTS_PER_CHUNK
     slots = (
         drawn.withColumn("chunk", F.explode(F.expr(f"sequence(0L, (slots - 1) div {SLOTS_PER_CHUNK})")))
         .withColumn("slot", F.explode(F.sequence(F.col("first_slot") + chunk, F.col("first_slot") + F.least(F.col("slots"), chunk + SLOTS_PER_CHUNK) - 1)))
-        .join(F.broadcast(table.select("number", "blocks", "passes")), "number")
+        .join(F.broadcast(table.select("origin", "blocks", "passes")), "origin")
         .withColumn("pass", F.expr("passes[cast(slot div blocks as int)]"))
-        .select("number", F.expr("(pass.factor * (slot % blocks) + pass.shift) % blocks").alias("block"))
+        .select("origin", F.expr("(pass.factor * (slot % blocks) + pass.shift) % blocks").alias("block"))
     )
-    times = slots.groupBy("number", "block").agg(F.count("*").alias("times"))
-    taken = parts.join(times, ["number", "block"]).select("doc_id", "first", "n", "times")
-    return numbered.select("doc_id", "size", "source_size", "target"), taken
+    times = slots.groupBy("origin", "block").agg(F.count("*").alias("times"))
+    taken = parts.join(times, ["origin", "block"]).select("number", "first", "n", "times")
+    return numbered.select("number", "doc_id", "size", "source_size", "target"), taken
 
 
 def mixture_figures(documents: DataFrame, **settings: object) -> DataFrame:
     """For every document its size, its source's size and target, and the words taken from it."""
     figures, taken = draw_mixture(documents, **settings)
-    words = taken.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("times")).alias("taken"))
-    return figures.join(words, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
+    words = taken.groupBy("number").agg(F.sum(F.col("n") * F.col("times")).alias("taken"))
+    return figures.join(words, "number", "left").drop("number").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
 @F.pandas_udf(ArrayType(StringType()))
@@ -175,9 +179,9 @@ def mix(documents: DataFrame, **settings: object) -> DataFrame:
     is taken whole stays whole; what is taken twice comes in two rows with the same ``doc_id``.
     """
     ship_package(documents.sparkSession)
-    _, taken = draw_mixture(documents, **settings)
-    parts = taken.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n", "times")).alias("parts"))
-    row = documents.select("doc_id", F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"))
-    cut = row.join(parts, "doc_id").select("row", F.explode(_cut_out("row.text", "parts")).alias("stretch"))
+    rows = number_rows(documents)
+    _, taken = draw_mixture(rows.select("number", "row.doc_id", "row.source", "row.text"), **settings, number="number")
+    parts = taken.groupBy("number").agg(F.collect_list(F.struct("first", "n", "times")).alias("parts"))
+    cut = rows.join(parts, "number").select("row", F.explode(_cut_out("row.text", "parts")).alias("stretch"))
     new = {"text": F.col("stretch"), "n_chars": F.length("stretch").cast("long")}
     return cut.select(*[(new[c] if c in new else F.col(f"row.`{c}`")).alias(c) for c in documents.columns])

@@ -18,12 +18,14 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from reelrank.llm.rows import map_texts
 from reelrank.session import ship_package
 
 LONGEST = 2048
 END_ID = 1
 MOST_WORDS = 250_000
 BATCH_TOKENS = 500_000
+CONTEXTUAL = {"İ", "Σ"}  # their lower case isn't one letter, or depends on the word
 
 
 class WordTokenizer:
@@ -45,7 +47,7 @@ class WordTokenizer:
         self._known: dict[bytes, bytes] = {}
 
     def _ids(self, part: str) -> list[int]:
-        if not part.isalpha() or not is_normalized("NFC", part):
+        if not part.isalpha() or not is_normalized("NFC", part) or not CONTEXTUAL.isdisjoint(part):
             return self._tokenizer.encode(part, add_special_tokens=False).ids
         part = part.lower()
         return [token.id for token in self._model.tokenize(part if part.isascii() else self._as_bytes(part)[0][0])]
@@ -117,9 +119,10 @@ def pack(documents: DataFrame, tokenizer_file: str, longest: int = LONGEST, end_
     text's and ``end_id``), ``ids`` has its token ids and ``ids_crc32`` their checksum.  As a
     piece fills its sequence, ``offset`` is 0.  Write the result partitioned by ``length`` to
     draw batches of equal length.  A null text counts as empty: its end id is packed alone.
+    Rows with a null or repeated ``doc_id`` are packed like all others.
     """
     ship_package(documents.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     schema = ", ".join(f"{name} long" for name in COLUMNS) + ", ids array<int>" * with_ids
-    return documents.select("doc_id", "text").mapInPandas(_cut(definition, longest, end_id, with_ids), schema)
+    return map_texts(documents, _cut(definition, longest, end_id, with_ids), schema)

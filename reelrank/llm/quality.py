@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.rows import map_texts
 from reelrank.session import ship_package
 
 WORD_FEATURES = 1024
@@ -136,4 +137,4 @@ def score_documents(documents: DataFrame, model: FactorisationMachine) -> DataFr
     Null and empty texts are scored as texts without words.
     """
     ship_package(documents.sparkSession)
-    return documents.select("doc_id", "text").mapInPandas(_score(model), "doc_id long, score double")
+    return map_texts(documents, _score(model), "doc_id long, score double")
