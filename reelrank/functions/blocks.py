@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,12 +65,11 @@ def _pair_scores(a: np.ndarray, b: np.ndarray, kind: str) -> np.ndarray:
     return np.divide(d, den, out=np.full(len(d), -1.0), where=den != 0)
 
 
-def _top_k_rows(s: np.ndarray, right_ids: np.ndarray, k: int, row_k: np.ndarray | None = None,
+def _top_k_rows(s: np.ndarray, right_ids: np.ndarray, k: int,
                 rescore: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
     """Exact top k per row of ``s`` (entries that are -inf are not candidates).
 
-    ``row_k`` optionally gives each row its own k; ``k`` must then be their maximum.  With
-    ``rescore`` (row and column indexes to scores), ``s`` only picks the candidates, with a
+    With ``rescore`` (row and column indexes to scores), ``s`` only picks the candidates, with a
     margin for its rounding.
     """
     n_right = s.shape[1]
@@ -91,7 +90,7 @@ def _top_k_rows(s: np.ndarray, right_ids: np.ndarray, k: int, row_k: np.ndarray
     start = np.r_[0, np.flatnonzero(np.diff(r)) + 1]
     counts = np.diff(np.r_[start, len(r)])
     rank = np.arange(len(r)) - np.repeat(start, counts) + 1
-    keep = rank <= (k if row_k is None else row_k[r])
+    keep = rank <= k
     return r[keep], ids[keep], sc[keep], rank[keep]
 
 
@@ -104,27 +103,43 @@ def choose_blocks(n_left: int, n_right: int, parallelism: int,
     return left_blocks, right_blocks
 
 
-def _with_blocks(df: DataFrame, key: str, own: str, own_n: int, other: str, other_n: int,
-                 extra_k: str | None = None, prefix: str = "_l") -> DataFrame:
-    extra = [F.coalesce(F.col(extra_k).cast("int"), F.lit(0)).alias("_extra_k")] if extra_k else []
+def _block(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(blocks)).cast("int")
+
+
+def _with_blocks(df: DataFrame, key: str, own: str, own_n: int, other: str, other_n: int, prefix: str = "_l") -> DataFrame:
     return df.select(
         F.col(key).cast("long").alias(f"{prefix}key"),
         F.col("features").alias(f"{prefix}features"),
-        *extra,
-        F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(own_n)).cast("int").alias(own),
+        _block(key, own_n).alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_n - 1))).alias(other),
     )
 
 
 def _cogroup(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
              left_blocks: int, right_blocks: int, fn, schema: T.StructType,
-             extra_k: str | None = None) -> DataFrame:
+             exclude: DataFrame | None = None) -> DataFrame:
+    """Each pair of blocks as one group.  A pair in ``exclude`` goes to the one group that holds
+    both its rows, as a left row that names the right id in ``_lexcluded`` and has no vector."""
     ship_package(left.sparkSession)
-    lrep = _with_blocks(left, left_key, "_lb", left_blocks, "_rb", right_blocks, extra_k, "_l")
-    rrep = _with_blocks(right, right_key, "_rb", right_blocks, "_lb", left_blocks, None, "_r")
+    lrep = _with_blocks(left, left_key, "_lb", left_blocks, "_rb", right_blocks, "_l")
+    rrep = _with_blocks(right, right_key, "_rb", right_blocks, "_lb", left_blocks, "_r")
+    if exclude is not None:
+        lrep = lrep.withColumn("_lexcluded", F.lit(None).cast("long")).unionByName(exclude.select(
+            F.col(left_key).cast("long").alias("_lkey"), F.lit(None).cast("array<double>").alias("_lfeatures"),
+            _block(left_key, left_blocks).alias("_lb"), _block(right_key, right_blocks).alias("_rb"),
+            F.col(right_key).cast("long").alias("_lexcluded"),
+        ))
     return lrep.groupBy("_lb", "_rb").cogroup(rrep.groupBy("_lb", "_rb")).applyInPandas(fn, schema)
 
 
+def _places(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted id stands in ``ids``; -1 if it doesn't."""
+    order = np.argsort(ids, kind="stable")
+    at = order[np.minimum(np.searchsorted(ids, wanted, sorter=order), len(ids) - 1)]
+    return np.where(ids[at] == wanted, at, -1)
+
+
 def _block_sizes(left: DataFrame, right: DataFrame, left_blocks, right_blocks) -> tuple[int, int]:
     if left_blocks is None or right_blocks is None:
         parallelism = left.sparkSession.sparkContext.defaultParallelism
@@ -147,15 +162,14 @@ def blocked_top_k(
     out_score: str = "score",
     left_blocks: int | None = None,
     right_blocks: int | None = None,
-    extra_k: str | None = None,
+    exclude: DataFrame | None = None,
 ) -> DataFrame:
     """For every left row, the ``k`` right rows with the highest score, ranked 1..k.
 
     ``left`` and ``right`` hold an id column and ``features`` (``array<double>``).
     ``kind`` is ``"dot"`` or ``"cosine"`` (cosine is -1 when either norm is 0).
-    ``exclude_self`` drops the pair whose two ids are equal.  ``extra_k`` names an integer
-    column of ``left`` whose value is added to ``k`` for that row (used to over-fetch by the
-    number of candidates a later anti-join may remove).
+    ``exclude_self`` drops the pair whose two ids are equal.  ``exclude`` holds
+    pairs (columns ``left_key`` and ``right_key``) that are no candidates.
     Returns ``out_left int, out_right int, out_score double, rank int``.
     """
     left_blocks, right_blocks = _block_sizes(left, right, left_blocks, right_blocks)
@@ -168,7 +182,12 @@ def blocked_top_k(
         ]
     )
 
+    masked = exclude is not None
+
     def kernel(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        if masked:
+            named = lpdf["_lfeatures"].isna()
+            excluded, lpdf = lpdf[named], lpdf[~named]
         if len(lpdf) == 0 or len(rpdf) == 0:
             return pd.DataFrame({f.name: pd.Series(dtype="int64" if f.name != out_score else "float64")
                                  for f in schema.fields})
@@ -176,32 +195,33 @@ def blocked_top_k(
         b = _matrix(rpdf["_rfeatures"])
         lids = lpdf["_lkey"].to_numpy(dtype=np.int64)
         rids = rpdf["_rkey"].to_numpy(dtype=np.int64)
-        ks = k + lpdf["_extra_k"].to_numpy(dtype=np.int64) if extra_k else None
+        if masked:
+            rows, columns = _places(lids, excluded["_lkey"].to_numpy(np.int64)), _places(rids, excluded["_lexcluded"].to_numpy(np.int64))
+            order = np.argsort(rows, kind="stable")
+            order = order[(rows[order] >= 0) & (columns[order] >= 0)]
+            rows, columns = rows[order], columns[order]
         parts = []
         for start in range(0, len(lids), _CHUNK):
             s = _scores(a[start:start + _CHUNK], b, kind)
             if exclude_self:
                 s = np.where(lids[start:start + _CHUNK, None] == rids[None, :], -np.inf, s)
             own = a[start:start + _CHUNK]
+            if masked:
+                here = slice(*np.searchsorted(rows, [start, start + _CHUNK]))
+                s[rows[here] - start, columns[here]] = -np.inf
 
             def rescore(r: np.ndarray, c: np.ndarray, own: np.ndarray = own) -> np.ndarray:
                 return _pair_scores(own[r], b[c], kind)
 
-            if ks is None:
-                r, ids, sc, rank = _top_k_rows(s, rids, k, rescore=rescore)
-            else:
-                chunk_k = ks[start:start + _CHUNK]
-                r, ids, sc, rank = _top_k_rows(s, rids, int(chunk_k.max()), chunk_k, rescore)
+            r, ids, sc, rank = _top_k_rows(s, rids, k, rescore)
             parts.append(pd.DataFrame({out_left: lids[start:start + _CHUNK][r], out_right: ids,
                                        out_score: sc, "rank": rank.astype(np.int32)}))
         return pd.concat(parts, ignore_index=True)
 
-    scored = _cogroup(left, left_key, right, right_key, left_blocks, right_blocks, kernel, schema, extra_k)
+    scored = _cogroup(left, left_key, right, right_key, left_blocks, right_blocks, kernel, schema, exclude)
     if right_blocks > 1:
         w = Window.partitionBy(out_left).orderBy(F.desc(out_score), F.asc(out_right))
-        scored = scored.withColumn("rank", F.row_number().over(w))
-        if extra_k is None:
-            scored = scored.where(F.col("rank") <= k)
+        scored = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return scored.select(
         F.col(out_left).cast("int").alias(out_left),
         F.col(out_right).cast("int").alias(out_right),

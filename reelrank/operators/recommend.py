@@ -56,32 +56,13 @@ def recommend_for_all_users(user_factors: DataFrame, movie_factors: DataFrame, n
                             exclude: DataFrame | None = None, **blocks) -> DataFrame:
     """Top ``n`` movies per user by predicted score: ``uid, mid, rating, rank``.
 
-    Already-rated movies are included unless ``exclude`` (``uid, mid`` pairs) is given; the
-    exclusion then comes before the cut.  To stay exact without collecting each user's rated
-    list, the kernel over-fetches ``n + e_u`` candidates for a user with ``e_u`` excluded
-    movies, an anti-join removes the rated ones, and the survivors are re-ranked.
+    Already-rated movies are included unless ``exclude`` (``uid, mid`` pairs) is given; these are
+    left out before the cut, each by the block of scores that it lies in.
     """
-    uf = user_vectors(user_factors)
-    mf = movie_vectors(movie_factors)
-    if exclude is None:
-        return blocked_top_k(uf, "uid", mf, "mid", n, kind="dot", out_left="uid", out_right="mid",
-                             out_score="rating", **blocks)
-    rated = (
-        exclude.where(F.col("uid").isNotNull() & F.col("mid").isNotNull())
-        .select(F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("mid"))
-        .distinct()
-    )
-    per_user = rated.groupBy("uid").agg(F.count(F.lit(1)).cast("int").alias("_n_excluded"))
-    uf = uf.join(per_user, "uid", "left")
-    cands = blocked_top_k(uf, "uid", mf, "mid", n, kind="dot", out_left="uid", out_right="mid",
-                          out_score="rating", extra_k="_n_excluded", **blocks)
-    kept = cands.join(rated, ["uid", "mid"], "left_anti")
-    w = Window.partitionBy("uid").orderBy(F.desc("rating"), F.asc("mid"))
-    return (
-        kept.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= n)
-        .select("uid", "mid", "rating", F.col("rank").cast("int").alias("rank"))
-    )
+    if exclude is not None:
+        exclude = exclude.where(F.col("uid").isNotNull() & F.col("mid").isNotNull()).select("uid", "mid").distinct()
+    return blocked_top_k(user_vectors(user_factors), "uid", movie_vectors(movie_factors), "mid", n, kind="dot",
+                         out_left="uid", out_right="mid", out_score="rating", exclude=exclude, **blocks)
 
 
 def recommend_for_users(user_factors: DataFrame, movie_factors: DataFrame, users: DataFrame,
