@@ -4,7 +4,7 @@ import pytest
 
 from conftest import duck, folder
 from helpers import assert_same_rows, assert_top_k
-from reelrank.plans import batch
+from reelrank.plans import backtest, batch
 from reelrank.plans import tuning
 from reelrank.streaming import jobs as streaming
 
@@ -63,5 +63,11 @@ def test_stream_job_matches_its_sql(spark, name):
     _check(spark, streaming, name, "sf0.001")
 
 
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["cold_start_recommend", "compare_recommenders"])
+def test_comparison_matches_its_sql(spark, name, data):
+    _check(spark, backtest, name, data)
+
+
 def test_saved_model_reads_back_exactly(spark):
     _check(spark, tuning, "save_model", "sf0.001")
