@@ -45,6 +45,7 @@ class WordTokenizer:
         self._model = self._tokenizer.model
         self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._known: dict[bytes, bytes] = {}
+        self._before: dict[bytes, bytes] = {}
 
     def _ids(self, part: str) -> list[int]:
         if not part.isalpha() or not is_normalized("NFC", part) or not CONTEXTUAL.isdisjoint(part):
@@ -53,6 +54,10 @@ class WordTokenizer:
         return [token.id for token in self._model.tokenize(part if part.isascii() else self._as_bytes(part)[0][0])]
 
     def _learn(self, word: bytes) -> bytes:
+        """Ids of a word that isn't among the latest; frequent words survive when those are full."""
+        if found := self._before.get(word):
+            self._known[word] = found
+            return found
         # A full stop or comma after a letter or digit is a token by itself.
         body = word.rstrip(b".,")
         if len(body) < len(word) and body[-1:].isalnum():
@@ -65,7 +70,7 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
         if len(self._known) > MOST_WORDS:
-            self._known = {}
+            self._before, self._known = self._known, {}
         known = self._known.get
         return b"".join([known(word) or self._learn(word) for word in words])
 
