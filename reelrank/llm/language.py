@@ -24,6 +24,7 @@ from reelrank.session import ship_package
 
 TRIGRAMS = 1 << 16
 SWITCH_PENALTY = 12.0
+PART_CHARACTERS = 8_000_000
 EXCLUDED = -30.0
 
 # First code points of the ranges that tell scripts apart.
@@ -154,8 +155,9 @@ def _label(model: LanguageModel, penalty: float) -> Callable[[Iterator[pd.DataFr
         known: dict[str, int] = {}
         table = np.empty((0, len(model.languages)), np.float32)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+            # The path is followed through all texts of a part at once, in as many steps as the longest has words.
+            sizes = batch["text"].str.len().fillna(0)
+            for _, part in batch.groupby((sizes.cumsum() // PART_CHARACTERS).to_numpy()):
                 if len(known) > 500_000:
                     known = {}
                 texts = [(text or "").split() for text in part["text"]]
