@@ -299,6 +299,7 @@ def _score(lattice: Lattice, common: dict[bytes, tuple[int, float]], scale: floa
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         base = {word: log10((n + 0.5) / scale) for word, (n, _) in common.items()}
         known: dict[bytes, float] = {}
+        before: dict[bytes, float] = {}
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             rows = []
@@ -306,8 +307,10 @@ def _score(lattice: Lattice, common: dict[bytes, tuple[int, float]], scale: floa
                 part = batch.iloc[first : first + TEXTS_TOGETHER]
                 texts = [Counter(tokens_of(text)) for text in part["text"]]
                 if len(known) > FLUSH_WORDS // 2:
-                    known = {}
-                new = list(set().union(*texts).difference(known))
+                    before, known = known, {}
+                new = set().union(*texts).difference(known)
+                known.update({word: before[word] for word in new & before.keys()})
+                new = list(new.difference(known))
                 whole = lattice.whole(np.array([common[word][1] if word in common else 0.0 for word in new]))
                 known.update(zip(new, np.logaddexp(lattice.words(new), whole).tolist(), strict=True))
                 for doc_id, counted in zip(part["doc_id"], texts, strict=True):
