@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="reelrank-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -106,13 +106,27 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def materialize(df, name: str):
+# Where the tables of this run lie; nothing else is ever deleted.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
 
     Cuts the lineage like ``checkpoint()`` but computes the input only once, and later reads
-    get column pruning and filter pushdown.  Survives the loss of any executor.
+    get column pruning and filter pushdown.  Survives the loss of any executor.  ``options`` are
+    those of the Parquet writer.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.options(**options).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _STAGED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` made, once everything computed from them is written too."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_STAGED.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
