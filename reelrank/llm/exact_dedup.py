@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.rows import map_texts, number_rows
-from reelrank.session import materialize, ship_package
+from reelrank.session import discard, materialize, ship_package
 
 TABLE_BYTES = 64 << 20
 BITS_A_LEVEL = 3
@@ -105,9 +105,12 @@ def find_copies(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     )
     counted = seen.groupBy("first").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n")).join(groups, "first")
     totals = counted.groupBy("group").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
-    return seen.select("doc_id", "first", "text_sha256").join(groups.join(totals, "group").drop("group"), "first").select(
+    found = seen.select("doc_id", "first", "text_sha256").join(groups.join(totals, "group").drop("group"), "first").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )
+    copies = materialize(found, "copies")
+    discard(seen, groups)
+    return copies
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected
 from reelrank.llm.rows import map_texts, number_rows
-from reelrank.session import materialize, ship_package
+from reelrank.session import discard, materialize, ship_package
 
 COUNTER_BITS = 22
 SEGMENT = 1 << 16
@@ -242,7 +242,7 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
         "doc_id", "n", "k", F.posexplode("prefix").alias("place", "element")
     )
     met = postings.groupBy("element").agg(F.count("*").alias("docs"), F.min("k").alias("least_k")).filter("docs > 1")
-    postings = materialize(postings.join(met.select("element", "least_k"), "element"), "postings")
+    met_postings = postings = materialize(postings.join(met.select("element", "least_k"), "element"), "postings")
     active = postings.groupBy("doc_id").agg(F.count("*").alias("met"), F.least(F.min("k"), F.min("least_k")).alias("k")).filter("met >= k")
     postings = postings.join(active.select("doc_id"), "doc_id", "left_semi")
     sets = materialize(texts.join(active.select("doc_id"), "doc_id", "left_semi").mapInPandas(_sets(size), "id long, elements array<long>"), "sets")
@@ -259,9 +259,12 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
         .filter("copies > 1 or component is not null")
         .select("content", F.coalesce("component", "doc_id").alias("component"))
     )
-    return described.join(shared, "content", "left").select(
+    linked = described.join(shared, "content", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).alias("component")
     ).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    linked = materialize(linked, "components")
+    discard(described, met_postings, sets)
+    return linked
 
 
 def drop_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

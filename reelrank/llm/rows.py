@@ -24,4 +24,4 @@ def map_texts(documents: DataFrame, function: Callable[[Iterator[pd.DataFrame]],
 def number_rows(documents: DataFrame) -> DataFrame:
     """Every row as the struct ``row``, with a ``number`` of its own; written, so that numbers stay."""
     row = F.struct(*[documents[f"`{name}`"] for name in documents.columns])
-    return materialize(documents.select(F.monotonically_increasing_id().alias("number"), row.alias("row")), "rows")
+    return materialize(documents.select(F.monotonically_increasing_id().alias("number"), row.alias("row")), "rows", compression="zstd")
