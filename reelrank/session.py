@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "reelrank") -> SparkSession:
@@ -110,6 +113,23 @@ def ship_package(spark: SparkSession) -> None:
 _STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside delete their shuffle files once they end, instead of when the driver's memory fills.
+
+    Meant for writes, whose result never needs those files again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
 
@@ -119,7 +139,8 @@ def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.options(**options).parquet(path)
+    with shuffles_freed(spark):
+        df.write.options(**options).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _STAGED[table] = path
     return table
