@@ -20,10 +20,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.session import materialize, run_folder, ship_package
+from reelrank.session import discard, materialize, run_folder, ship_package, shuffles_freed
 
 LEAST_REPEATED = 1000
 FILE_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 SCHEME = re.compile(rb"[A-Za-z][A-Za-z0-9+.-]*:")
 HEADER_END = b"\r\n\r\n"
 
@@ -78,7 +79,9 @@ def parse_arc(data: bytes) -> Iterator[dict[str, str | bytes]]:
 
 
 def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The records of a WARC file: named fields in lower case, and the block."""
+    """The records of a WARC file, compressed by gzip or not: named fields in lower case, and the block."""
+    if data.startswith(b"\x1f\x8b"):
+        data = decompress(data)
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
         stop = data.index(HEADER_END, at)
@@ -96,70 +99,96 @@ def _payload(block: bytes) -> tuple[bytes, bytes]:
     return head + end, payload
 
 
-def _read_arc(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _records(path: str, content: bytes) -> Iterator[tuple[str, str, str, str, bytes, bytes]]:
+    """What a WARC record needs of each ARC record: identifier, URL, IP, timestamp, HTTP header and payload."""
+    for number, record in enumerate(parse_arc(content)):
+        if "skipped" in record:
+            warn(f"{path}: {len(record['skipped'])} bytes belong to no record", stacklevel=1)
+            continue
+        date = re.sub(r"\D", "", record["date"]).ljust(14, "0")[:14]
+        stamp = f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:]}Z"
+        name = uuid5(NAMESPACE_URL, f"{path.rsplit('/', 1)[-1]} {number} {record['url']} {stamp}")
+        yield f"<urn:uuid:{name}>", record["url"], record["ip"], stamp, *_payload(record["block"])
+
+
+def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
-            rows = []
-            for number, record in enumerate(parse_arc(content)):
-                if "skipped" in record:
-                    warn(f"{path}: {len(record['skipped'])} bytes belong to no record", stacklevel=1)
-                    continue
-                head, payload = _payload(record["block"])
-                date = re.sub(r"\D", "", record["date"]).ljust(14, "0")[:14]
-                stamp = f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:]}Z"
-                name = uuid5(NAMESPACE_URL, f"{path.rsplit('/', 1)[-1]} {number} {record['url']} {stamp}")
-                rows.append((f"<urn:uuid:{name}>", record["url"], record["ip"], stamp, head, payload, len(payload), sha1(payload).hexdigest()))
-                if len(rows) == 1000:
-                    yield pd.DataFrame(rows, columns=RECORD)
-                    rows = []
-            yield pd.DataFrame(rows, columns=RECORD)
+            rows = [
+                (path, name, url, date, len(payload), sha1(payload).hexdigest())
+                for name, url, _, date, _, payload in _records(path, content)
+            ]
+            yield pd.DataFrame(rows, columns=["path", "record_id", "url", "date", "size", "digest"])
+
+
+def _warc_record(record: tuple[str, str, str, str, bytes, bytes], original: dict[str, str] | None) -> bytes:
+    """A WARC response, or a revisit without payload where there is an ``original`` to refer to."""
+    name, url, ip, date, head, payload = record
+    block = head if original else head + payload
+    lines = [
+        "WARC/1.1", f"WARC-Type: {'revisit' if original else 'response'}", f"WARC-Record-ID: {name}", f"WARC-Date: {date}",
+        f"WARC-Target-URI: {url}", f"WARC-IP-Address: {ip}",
+        f"WARC-Payload-Digest: sha1:{sha1(payload).hexdigest()}", f"WARC-Payload-Length: {len(payload)}",
+    ]
+    if original:
+        lines += [
+            "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+            f"WARC-Refers-To: {original['record_id']}", f"WARC-Refers-To-Target-URI: {original['url']}", f"WARC-Refers-To-Date: {original['date']}",
+        ]
+    lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + HEADER_END + block
 
 
-RECORD = ["record_id", "url", "ip", "date", "head", "payload", "size", "digest"]
+def _convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content, revisits in zip(batch["path"], batch["content"], batch["revisits"], strict=True):
+            originals = {} if revisits is None else {revisit["record_id"]: revisit["original"] for revisit in revisits}
+            values, held = [], 0
+            for record in _records(path, content):
+                values.append(_warc_record(record, originals.get(record[0])))
+                held += len(values[-1])
+                if held > BATCH_BYTES:
+                    yield pd.DataFrame({"value": values})
+                    values, held = [], 0
+            yield pd.DataFrame({"value": values})
 
 
 def convert(spark: SparkSession, arc_folder: str, order: Column, least_repeated: int = LEAST_REPEATED) -> str:
-    """Convert all ARC files of a folder; returns the new folder with the WARC files.
+    """Convert all ARC files of a folder; returns the new folder with the WARC files, compressed by gzip.
 
     Of records with the same payload of at least ``least_repeated`` bytes, the one for which
     ``order`` (an expression over ``url``, ``date`` and ``record_id``) is largest becomes the
     response and the others revisits that refer to it; all other records are responses.  Stretches
     of a file that belong to no record are left out, with a warning in the task's log.
+
+    The archives are read twice: for an index of digests, which tells the revisits, and for the
+    conversion of each file with the list of its own revisits.  Payloads never leave their file.
     """
     ship_package(spark)
     files = spark.read.format("binaryFile").load(arc_folder).select("path", "content")
-    schema = "record_id string, url string, ip string, date string, head binary, payload binary, size long, digest string"
-    records = materialize(files.mapInPandas(_read_arc, schema), "arc-records")
-    ranked = records.filter(F.col("size") >= least_repeated).select("digest", "record_id", F.struct(order.alias("rank"), "record_id", "url", "date").alias("o"))
-    firsts = ranked.groupBy("digest").agg(F.max("o").alias("o"), F.count("*").alias("n")).filter("n > 1")
-    revisits = ranked.select("digest", "record_id").join(firsts.select("digest", "o"), "digest").filter("record_id <> o.record_id").select("record_id", "o")
-
-    named = records.join(revisits.withColumnRenamed("record_id", "revisit_id"), F.expr("record_id = revisit_id"), "left")
-    again = F.col("o").isNotNull()
-    block = F.when(again, F.col("head")).otherwise(F.concat("head", "payload"))
-    fields = [
-        F.lit("WARC/1.1"),
-        F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: "), "record_id"),
-        F.concat(F.lit("WARC-Date: "), "date"),
-        F.concat(F.lit("WARC-Target-URI: "), "url"),
-        F.concat(F.lit("WARC-IP-Address: "), "ip"),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
-        F.concat(F.lit("WARC-Payload-Length: "), F.col("size").cast("string")),
-        F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-        F.concat(F.lit("WARC-Refers-To: "), "o.record_id"),
-        F.concat(F.lit("WARC-Refers-To-Target-URI: "), "o.url"),
-        F.concat(F.lit("WARC-Refers-To-Date: "), "o.date"),
-        F.lit("Content-Type: application/http; msgtype=response"),
-        F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit("\r\n\r\n")),
-    ]
-    warc = named.select(F.concat(F.concat_ws("\r\n", *fields), block.cast("string")).alias("value"))
-    files_wanted = 1 + (records.agg(F.sum("size")).first()[0] or 0) // FILE_BYTES
+    index = materialize(
+        files.mapInPandas(_index, "path string, record_id string, url string, date string, size long, digest string"), "arc-index"
+    )
+    ranked = index.filter(F.col("size") >= least_repeated).select("digest", "path", "record_id", F.struct(order.alias("rank"), "record_id", "url", "date").alias("o"))
+    firsts = ranked.groupBy("digest").agg(F.max("o").alias("original"), F.count("*").alias("n")).filter("n > 1")
+    revisits = (
+        ranked.select("digest", "path", "record_id").join(firsts, "digest").filter("record_id <> original.record_id")
+        .groupBy("path").agg(F.collect_list(F.struct("record_id", F.struct("original.record_id", "original.url", "original.date").alias("original"))).alias("revisits"))
+    )
+    warc = files.join(revisits, "path", "left").mapInPandas(_convert, "value binary").select(F.col("value").cast("string"))
+    records, size = index.agg(F.count("*"), F.sum("size")).first()
     folder = run_folder(spark, "warc")
-    warc.repartition(int(files_wanted)).write.option("lineSep", "\r\n\r\n").text(folder)
+    with shuffles_freed(spark):
+        warc.write.options(lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=records_a_file(records, size)).text(folder)
+    discard(index)
     return folder
 
 
+def records_a_file(records: int, size: int | None) -> int:
+    """How many of so many records, of ``size`` bytes together, make a file of about ``FILE_BYTES``."""
+    return max(1, FILE_BYTES * records // max(1, size or 0))
+
+
 def _read_warc(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for content in batch["content"]:
