@@ -137,12 +137,17 @@ def _sets(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    """The pairs (a, b) whose whole sets are similar enough.
+
+    The pairs are written first, which frees what the search for them shuffled before sets move.
+    """
+    pairs = materialize(pairs.select("a", "b"), "pairs")
     one = sets.select(F.col("id").alias("a"), F.col("elements").alias("of_a"))
-    two = sets.select(F.col("id").alias("b"), F.col("elements").alias("of_b"))
+    # Many documents are checked against few originals, so only these move besides the documents' own sets.
+    two = sets.select(F.col("id").alias("b"), F.col("elements").alias("of_b")).join(pairs.select("b").distinct(), "b", "left_semi")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (
-        pairs.select("a", "b").join(one, "a").join(two, "b")
+        pairs.join(one, "a").join(two, "b")
         .select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"), both.alias("both"))
         .filter(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b")
     )
