@@ -7,10 +7,11 @@ between the ids until they are mapped onto one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import ratings as R
+from reelrank.session import materialize
 
 
 def normalised_title(title: Column) -> Column:
@@ -60,6 +61,25 @@ def unify_ratings(movie_ratings: DataFrame, films: DataFrame) -> DataFrame:
     )
 
 
+def top_movies(unified: DataFrame, movies: DataFrame, n: int = 250, prior: int = 100) -> DataFrame:
+    """The ``n`` films of the catalogue with the best mean rating, drawn towards the mean of all ratings.
+
+    A film's score is its mean with ``prior`` more ratings at the overall mean, so a few high
+    ratings don't suffice.  ``unified`` has one rating per user and film.  Only the sums per film
+    are kept, and only ``n`` rows are ranked.  Equal scores go to the smaller mid.
+    """
+    films = materialize(unified.groupBy("mid").agg(F.sum("rating").alias("total"), F.count("*").alias("n_ratings")), "film-ratings")
+    total, count = films.agg(F.sum("total"), F.sum("n_ratings")).first()
+    mean = total / count if count else 0.0
+    best = (
+        films.join(movies.select(F.col("mid").cast("int").alias("mid"), "title"), "mid")
+        .withColumn("score", (F.col("total") + prior * mean) / (F.col("n_ratings") + prior))
+        .orderBy(F.desc("score"), "mid").limit(n)
+    )
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), "mid"))
+    return best.select(rank.alias("rank"), "mid", "title", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("mean_rating"), "score")
+
+
 def with_titles(recommendations: DataFrame, movies: DataFrame) -> DataFrame:
     """Recommendation rows with the catalogue's title, release year and poster.
 

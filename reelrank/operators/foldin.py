@@ -1,4 +1,4 @@
-"""Fold-in: vectors for users who rated since the model was trained, without training it again.
+"""Fold-in: vectors for users and movies with ratings since the model was trained, without training it again.
 
 With the movies' factors fixed, a user's best vector follows from a small linear system, which is
 also what a training iteration solves.  A user's ratings are added up as they stream by, so
@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.recommend import movie_vectors
+from reelrank.operators.recommend import movie_vectors, user_vectors
 from reelrank.session import ship_package
 
 DEFAULT_REG = 0.1
@@ -72,3 +73,30 @@ def fold_in_users(ratings: DataFrame, movie_factors: DataFrame, reg_param: float
     rated = ratings.select("uid", "mid", F.col("rating").cast("double").alias("rating")).join(movie_vectors(movie_factors), "mid")
     ordered = rated.repartition("uid").sortWithinPartitions("uid", "mid").select("uid", "rating", "features")
     return ordered.mapInArrow(_solver(reg_param), "uid int, features array<double>")
+
+
+def fold_in_movies(ratings: DataFrame, user_factors: DataFrame, reg_param: float = DEFAULT_REG) -> DataFrame:
+    """``mid, features`` for each movie in ``ratings`` (``uid, mid, rating``, one row per user).
+
+    As ``fold_in_users`` with the sides exchanged.  A new movie can draw a large part of all
+    ratings, so the sums of its linear system are added up by Spark, in each task first.
+    """
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vectors = []
+            for sums in batch["sums"]:
+                size = int(len(sums) ** 0.5)
+                products, rank = np.asarray(sums, float).reshape(size, size), size - 2
+                squares = products[:rank, :rank] + reg_param * products[-1, -1] * np.eye(rank)
+                vectors.append(np.linalg.solve(squares, products[:rank, rank]))
+            yield pd.DataFrame({"mid": batch["mid"], "features": vectors})
+
+    # The products of (x, rating, 1) with itself hold the squares, the right side and the count.
+    row = F.concat("features", F.array(F.col("rating").cast("double"), F.lit(1.0)))
+    products = ratings.select("uid", "mid", "rating").join(user_vectors(user_factors), "uid").select("mid", row.alias("row")).select(
+        "mid", F.posexplode(F.flatten(F.transform("row", lambda a: F.transform("row", lambda b: a * b)))).alias("place", "product")
+    )
+    sums = products.groupBy("mid", "place").agg(F.sum("product").alias("sum")).groupBy("mid").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "sum"))), lambda entry: entry["sum"]).alias("sums")
+    )
+    return sums.mapInPandas(solve, "mid int, features array<double>")

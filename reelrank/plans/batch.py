@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalogue as K
 from reelrank.operators import evaluation as V
 from reelrank.operators import events as E
+from reelrank.operators import foldin as N
 from reelrank.operators import ratings as R
 from reelrank.operators import recommend as C
 from reelrank.operators import relations as U
@@ -691,6 +692,36 @@ FROM (SELECT *, row_number() OVER (PARTITION BY uid, film ORDER BY rated_at DESC
 WHERE place = 1"""
 
 
+def top_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart of the 250 best-rated films; a film entered twice stands in it once."""
+    movies = I.table(spark, folder, "movies")
+    return K.top_movies(K.unify_ratings(I.table(spark, folder, "movie_ratings"), K.film_ids(movies)), movies)
+
+
+TOP_MOVIES_SQL = "WITH unified AS (" + UNIFY_MOVIE_IDS_SQL + """),
+films AS (SELECT mid, sum(rating) AS total, count(*) AS n_ratings FROM unified GROUP BY mid),
+scored AS (
+    SELECT f.mid, m.title, n_ratings, total / n_ratings AS mean_rating,
+           (total + 100 * (SELECT avg(rating) FROM unified)) / (n_ratings + 100) AS score
+    FROM films f JOIN movies m ON f.mid = m.mid
+)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 12) DESC, mid) AS INTEGER) AS rank, * FROM scored ORDER BY rank LIMIT 250"""
+
+
+def recommend_new_movies(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """For each user, the five most promising movies that are newer than the model.
+
+    Their vectors follow from their first ratings.  Writes ``movie_factors`` and
+    ``recommendations`` under ``location`` and returns the recommendations.
+    """
+    target = location or run_folder(spark, "new-movies")
+    users, known = I.table(spark, folder, "user_factors"), C.movie_vectors(I.table(spark, folder, "movie_factors"))
+    newer = I.clean(spark, folder).join(known, "mid", "left_anti")
+    TB.write_table(N.fold_in_movies(newer, users), f"{target}/movie_factors")
+    TB.write_table(C.recommend_for_all_users(users, spark.read.parquet(f"{target}/movie_factors"), 5), f"{target}/recommendations")
+    return spark.read.parquet(f"{target}/recommendations")
+
+
 def rating_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings, their mean and the share stored late for each month, to decide when to retrain."""
     return R.rating_drift(I.table(spark, folder, "movie_ratings"), I.table(spark, folder, "rating_inserts"))

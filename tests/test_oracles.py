@@ -18,7 +18,7 @@ BATCH_JOBS = [
     "recommend_excluding_rated", "flatten_recommendations", "merge_recommendations",
     "recommend_from_recent", "recommend_from_recent_with_self", "recommend_from_best_rated",
     "item_cf_neighbours", "item_cf_recommend", "factor_lookup", "catalogue_duplicates",
-    "recommendations_with_titles", "unify_movie_ids", "rating_drift",
+    "recommendations_with_titles", "unify_movie_ids", "rating_drift", "top_movies",
 ]
 STREAM_JOBS = ["read_kafka_lines", "realtime_recommend", "batch_event_counts", "windowed_recommend",
                "archive_events", "ingest_rating_stream"]
