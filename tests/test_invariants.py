@@ -31,7 +31,12 @@ def test_baseline_of_known_ratings(spark):
 
 def test_als_blocks_follow_from_the_ratings_alone(spark):
     assert training.choose_num_blocks(spark.range(10)) == 2
-    assert training.choose_num_blocks(spark.range(5_000_001)) == 51
+    assert training.choose_num_blocks(spark.range(5_000_001)) == 6
+
+
+def test_als_blocks_stay_few_while_they_fit_in_memory(spark):
+    assert training.choose_num_blocks(spark.range(60_000_000)) == 8
+    assert training.choose_num_blocks(spark.range(250_000_001)) == 11
 
 
 def test_message_ids_tell_topics_apart(spark):
