@@ -50,7 +50,7 @@ def _nearest_cells(centres: np.ndarray, probes: int) -> Callable[[Iterator[pa.Re
                 cells = np.argsort(-closeness, axis=1, kind="stable")[:, :most].astype(np.int32)
                 offsets = np.arange(len(part) + 1, dtype=np.int32) * most
                 yield pa.record_batch({
-                    "id": part["id"], "features": part["features"],
+                    "id": part["id"], "uid": part["uid"], "features": part["features"],
                     "cells": pa.ListArray.from_arrays(offsets, pa.array(cells.ravel())),
                 })
 
@@ -77,7 +77,7 @@ def _search(most: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 closeness.append(np.take_along_axis(close, best, axis=1).ravel())
         return pa.table({
             "id": queries["id"].take(pa.array(np.concatenate(rows))),
-            "other": members["id"].take(pa.array(np.concatenate(found))),
+            "other": members["uid"].take(pa.array(np.concatenate(found))),
             "similarity": np.concatenate(closeness),
         })
 
@@ -85,18 +85,21 @@ def _search(most: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def _closest_directions(directions: DataFrame, most: int, probes: int) -> DataFrame:
-    """``id, other, similarity``: for each direction the ``most`` closest ones found, itself included."""
+    """``id, other, similarity``: for each direction the ``most`` closest ones found, itself included.
+
+    ``directions`` has ``id, uid, features``.  ``other`` is a ``uid``, since many rows name a direction and
+    its user's number is a quarter as long as its id."""
     count = directions.count()
     sampled = directions.where(F.rand(0) < SAMPLE / max(count, 1)).limit(SAMPLE).select("features").toPandas()
     if sampled.empty:
         sampled = directions.limit(1).select("features").toPandas()
     if sampled.empty:
-        return directions.select("id", F.col("id").alias("other"), F.lit(0.0).alias("similarity"))
+        return directions.select("id", F.col("uid").alias("other"), F.lit(0.0).alias("similarity"))
     centres = fit_centres(np.stack(sampled["features"]), min(MOST_CELLS, 1 + count // CELL_ROWS))
     placed = materialize(
-        directions.mapInArrow(_nearest_cells(centres, probes), "id string, features array<double>, cells array<int>"), "directions"
+        directions.mapInArrow(_nearest_cells(centres, probes), "id binary, uid int, features array<double>, cells array<int>"), "directions"
     )
-    homes = placed.select("id", "features", F.col("cells")[0].alias("cell"))
+    homes = placed.select("id", "uid", "features", F.col("cells")[0].alias("cell"))
     # One row per cell: how many parts its members and those who look there are dealt into.
     sizes = F.broadcast(homes.groupBy("cell").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"),
@@ -105,14 +108,14 @@ def _closest_directions(directions: DataFrame, most: int, probes: int) -> DataFr
 
     def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
         return rows.join(sizes, "cell").select(
-            *[F.col(name).alias(name) for name in ("id", "features", "cell")], F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own),
+            *[F.col(name).alias(name) for name in ("id", "uid", "features", "cell")], F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every),
         )
 
     keys = ["cell", "parts", "turns"]
-    queries = dealt(placed.select("id", "features", F.explode("cells").alias("cell")), "turns", "parts")
+    queries = dealt(placed.select("id", "uid", "features", F.explode("cells").alias("cell")), "turns", "parts")
     found = queries.groupBy(*keys).cogroup(dealt(homes, "parts", "turns").groupBy(*keys)).applyInArrow(
-        _search(most), "id string, other string, similarity double"
+        _search(most), "id binary, other int, similarity double"
     )
     return _first(found, "id", "other", most)
 
@@ -133,14 +136,15 @@ def user_relations(user_factors: DataFrame, k: int = 10, probes: int = PROBES) -
     norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
     users = materialize(user_vectors(user_factors).withColumn("norm", norm).select(
         "uid", "features", F.when(F.col("norm") > 0, F.transform("features", lambda x: x / F.col("norm"))).alias("direction")
-    ).withColumn("id", F.md5(F.col("direction").cast("string"))), "users")
+    ).withColumn("id", F.unhex(F.md5(F.col("direction").cast("string")))), "users")
     tasteful = users.where("direction is not null")
     same = Window.partitionBy("id").orderBy("uid")
-    members = tasteful.select("uid", "id", "direction").withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
+    members = tasteful.select("uid", "id", "direction", F.row_number().over(same).alias("place"), F.first("uid").over(same).alias("first")).where(
+        F.col("place") <= k + 1)
     members = materialize(members, "directions-of-users")
-    directions = members.where("place = 1").select("id", F.col("direction").alias("features"))
+    directions = members.where("place = 1").select("id", "uid", F.col("direction").alias("features"))
     close = _closest_directions(directions, k + 1, probes)
-    offers = _first(close.join(members.select(F.col("id").alias("other"), "uid"), "other"), "id", "uid", k + 1)
+    offers = _first(close.join(members.select(F.col("first").alias("other"), "uid"), "other"), "id", "uid", k + 1)
     lists = offers.groupBy("id").agg(F.collect_list(F.struct(F.col("uid").alias("sim_uid"), "similarity")).alias("offers"))
 
     first = [row[0] for row in users.select("uid").orderBy("uid").limit(k + 1).collect()]

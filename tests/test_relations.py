@@ -48,3 +48,11 @@ def test_the_index_finds_nine_of_ten(spark, monkeypatch):
     found, expected = related(spark, vectors, k=5), by_hand(vectors, 5)
     good = [s >= expected[uid][-1][1] - 1e-9 for uid in vectors for _, s in found[uid]]
     assert len(good) == 7500 and np.mean(good) > 0.9
+
+
+def test_found_directions_are_named_by_a_user(spark):
+    """Long keys in the lists of candidates are most of what the search moves."""
+    rows = [(bytes([i]) * 16, i, [1.0, float(i)]) for i in range(5)]
+    found = relations._closest_directions(spark.createDataFrame(rows, "id binary, uid int, features array<double>"), 2, 2)
+    assert dict(found.dtypes) == {"id": "binary", "other": "int", "similarity": "double"}
+    assert {row["other"] for row in found.collect()} <= set(range(5))
