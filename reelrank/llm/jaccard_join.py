@@ -32,6 +32,7 @@ SEGMENT = 1 << 16
 MOST_MATCHES = 8
 STEPS_A_DOUBLING = 4
 NEAREST_ROUNDS = 3
+SKETCH_BITS = 12
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -128,20 +129,46 @@ def _describe(size: int, percent: int, levels: np.ndarray) -> Callable[[Iterator
     return describe
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """One bit for each of 2**12 slots, set where an element falls; 512 bytes, however large the set."""
+    slots = np.zeros(1 << SKETCH_BITS, bool)
+    slots[(elements >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] = True
+    return np.packbits(slots).view(np.int64)
+
+
 def _sets(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "elements": [shingles(t, size).view(np.int64) for t in batch["text"]]})
+            found = [shingles(text, size) for text in batch["text"]]
+            yield pd.DataFrame({"id": batch["doc_id"], "n": [len(elements) for elements in found], "sketch": [sketch(elements) for elements in found],
+                                "elements": [elements.view(np.int64) for elements in found]})
 
     return sets
 
 
+def _may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sketches don't rule out; no pair that is similar enough is lost.
+
+    A slot that only one set fills holds an element that the other lacks, which bounds the overlap.
+    """
+    one = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("in_a"))
+    two = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("in_b"))
+    alone = "aggregate(zip_with(in_{0}, in_{1}, (x, y) -> bit_count(x & ~y)), 0, (total, bits) -> total + bits)"
+    most = F.least(F.expr("n_a - " + alone.format("a", "b")), F.expr("n_b - " + alone.format("b", "a")))
+    return (
+        pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), most.alias("most"))
+        .filter(100 * F.col("most") >= percent * (F.col("sizes") - F.col("most"))).select("a", "b")
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough.
 
-    The pairs are written first, which frees what the search for them shuffled before sets move.
+    Most documents meet some text in a common phrase only, so whole sets move just for pairs that
+    pass by their sketches.  These pairs are written first, which frees what the search for them
+    shuffled.
     """
-    pairs = materialize(pairs.select("a", "b"), "pairs")
+    pairs = materialize(_may_link(pairs.select("a", "b"), sets, percent), "pairs")
     one = sets.select(F.col("id").alias("a"), F.col("elements").alias("of_a"))
     # Many documents are checked against few originals, so only these move besides the documents' own sets.
     two = sets.select(F.col("id").alias("b"), F.col("elements").alias("of_b")).join(pairs.select("b").distinct(), "b", "left_semi")
@@ -250,7 +277,7 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     met_postings = postings = materialize(postings.join(met.select("element", "least_k"), "element"), "postings")
     active = postings.groupBy("doc_id").agg(F.count("*").alias("met"), F.least(F.min("k"), F.min("least_k")).alias("k")).filter("met >= k")
     postings = postings.join(active.select("doc_id"), "doc_id", "left_semi")
-    sets = materialize(texts.join(active.select("doc_id"), "doc_id", "left_semi").mapInPandas(_sets(size), "id long, elements array<long>"), "sets")
+    sets = materialize(texts.join(active.select("doc_id"), "doc_id", "left_semi").mapInPandas(_sets(size), "id long, n int, sketch array<long>, elements array<long>"), "sets")
 
     groups = spark.createDataFrame([], "id long, component long")
     for _ in range(NEAREST_ROUNDS):

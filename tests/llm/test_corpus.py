@@ -96,6 +96,24 @@ def test_few_candidates_among_many_edits_of_one_text(spark, monkeypatch):
     assert met[0] < 5 * len(rows)
 
 
+def test_whole_sets_move_only_for_pairs_that_may_link(spark, monkeypatch):
+    """Made-up texts that share a phrase with the next one, and nothing else, are told apart by their sketches."""
+    phrases = [" ".join(f"p{i}w{j}" for j in range(20)) for i in range(51)]
+    rows = [(i, f"{phrases[i]} {phrases[i + 1]}") for i in range(50)]
+    checked, write = [], jaccard_join.materialize
+
+    def counted(frame, name):
+        table = write(frame, name)
+        if name == "pairs":
+            checked.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "materialize", counted)
+    found = by_id(jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80))
+    assert all(r["component_id"] == i for i, r in found.items())
+    assert checked and sum(checked) == 0
+
+
 @pytest.mark.parametrize("table_bytes", [64 << 20, 2000])
 def test_exact_copies(documents, texts, table_bytes):
     groups = defaultdict(list)
