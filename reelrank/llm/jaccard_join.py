@@ -268,13 +268,16 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     described = materialize(
         map_texts(texts, _describe(size, percent, levels), "doc_id long, n int, content binary, k int, prefix array<long>"), "prefixes"
     )
-    contents = described.filter("n > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sizes = materialize(described.select("doc_id", "n", "content"), "sizes")
+    contents = sizes.filter("n > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    # Prefixes are bulky: they are written once for each content, and go as soon as they have been read.
+    originals = materialize(described.drop("content").join(contents.select("doc_id"), "doc_id", "left_semi"), "originals")
+    discard(described)
 
-    postings = described.join(contents.select("doc_id"), "doc_id", "left_semi").select(
-        "doc_id", "n", "k", F.posexplode("prefix").alias("place", "element")
-    )
+    postings = originals.select("doc_id", "n", "k", F.posexplode("prefix").alias("place", "element"))
     met = postings.groupBy("element").agg(F.count("*").alias("docs"), F.min("k").alias("least_k")).filter("docs > 1")
     met_postings = postings = materialize(postings.join(met.select("element", "least_k"), "element"), "postings")
+    discard(originals)
     active = postings.groupBy("doc_id").agg(F.count("*").alias("met"), F.least(F.min("k"), F.min("least_k")).alias("k")).filter("met >= k")
     postings = postings.join(active.select("doc_id"), "doc_id", "left_semi")
     sets = materialize(texts.join(active.select("doc_id"), "doc_id", "left_semi").mapInPandas(_sets(size), "id long, n int, sketch array<long>, elements array<long>"), "sets")
@@ -291,11 +294,11 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
         .filter("copies > 1 or component is not null")
         .select("content", F.coalesce("component", "doc_id").alias("component"))
     )
-    linked = described.join(shared, "content", "left").select(
+    linked = sizes.join(shared, "content", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).alias("component")
     ).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     linked = materialize(linked, "components")
-    discard(described, met_postings, sets)
+    discard(sizes, met_postings, sets)
     return linked
 
 

@@ -231,6 +231,25 @@ def test_viterbi_equals_all_paths():
         assert value(list(path[end - length : end])) == pytest.approx(best)
 
 
+def test_bulky_prefixes_go_before_postings_are_written(documents, monkeypatch):
+    write, delete, names, events = jaccard_join.materialize, jaccard_join.discard, {}, []
+
+    def written(frame, name):
+        events.append(("write", name))
+        table = write(frame, name)
+        names[id(table)] = name, table
+        return table
+
+    def deleted(*tables):
+        events.extend(("delete", names[id(table)][0]) for table in tables)
+        delete(*tables)
+
+    monkeypatch.setattr(jaccard_join, "materialize", written)
+    monkeypatch.setattr(jaccard_join, "discard", deleted)
+    jaccard_join.link_documents(documents)
+    assert events.index(("delete", "prefixes")) < events.index(("write", "postings"))
+
+
 def test_lattice_adds_up_all_segmentations():
     model = lattice.make_lattice({b"ab": 5, b"a": 3, b"b ": 4, b"ab ": 2, b"c": 1}, 2)
     said = b"abab "
