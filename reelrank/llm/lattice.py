@@ -295,9 +295,20 @@ def _learn(counts: DataFrame, count: Callable[[Iterator[pd.DataFrame]], Iterator
     return words, make_lattice({bytes(piece): n for piece, n in pieces if n > 0}, ends, whole)
 
 
+def _say(lattice: Lattice) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Log-probabilities of words, written in smaller pieces or as one of their own."""
+    def say(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            said = np.logaddexp(lattice.words([bytes(word) for word in batch["word"]]), lattice.whole(batch["whole"].to_numpy()))
+            yield pd.DataFrame({"word": batch["word"], "n": batch["n"], "said": said})
+
+    return say
+
+
 def _score(lattice: Lattice, common: dict[bytes, tuple[int, float]], scale: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Scores of texts; ``common`` has the counts and log-probabilities of frequent words."""
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        base = {word: log10((n + 0.5) / scale) for word, (n, _) in common.items()}
+        base = {word: (log10((n + 0.5) / scale), said) for word, (n, said) in common.items()}
         known: dict[bytes, float] = {}
         before: dict[bytes, float] = {}
         row = TaskContext.get().partitionId() << 36
@@ -308,11 +319,10 @@ def _score(lattice: Lattice, common: dict[bytes, tuple[int, float]], scale: floa
                 texts = [Counter(tokens_of(text)) for text in part["text"]]
                 if len(known) > FLUSH_WORDS // 2:
                     before, known = known, {}
-                new = set().union(*texts).difference(known)
+                new = set().union(*texts).difference(base, known)
                 known.update({word: before[word] for word in new & before.keys()})
                 new = list(new.difference(known))
-                whole = lattice.whole(np.array([common[word][1] if word in common else 0.0 for word in new]))
-                known.update(zip(new, np.logaddexp(lattice.words(new), whole).tolist(), strict=True))
+                known.update(zip(new, lattice.words(new).tolist(), strict=True))
                 for doc_id, counted in zip(part["doc_id"], texts, strict=True):
                     total = base_score = 0.0
                     met = size = 0
@@ -320,8 +330,9 @@ def _score(lattice: Lattice, common: dict[bytes, tuple[int, float]], scale: floa
                     for word, n in counted.items():
                         size += n
                         if word in base:
-                            total += n * known[word]
-                            base_score += n * base[word]
+                            single, said = base[word]
+                            total += n * said
+                            base_score += n * single
                             met += n
                         else:
                             rare.append(key_of(word))
@@ -355,7 +366,9 @@ def score_documents(documents: DataFrame, training: DataFrame, vocabulary_file:
     words, lattice = _learn(counts, _count_pieces(definition), ends)
     for _ in range(rounds):
         words, lattice = _learn(words, _count_usage(lattice), ends)
-    common = {bytes(word): (n, whole) for word, n, whole in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    # Their probabilities are worked out once, not in every task that meets them.
+    frequent = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).repartition(documents.sparkSession.sparkContext.defaultParallelism)
+    common = {bytes(word): (n, said) for word, n, said in frequent.mapInPandas(_say(lattice), "word binary, n long, said double").collect()}
 
     scored = materialize(
         map_texts(

@@ -6,8 +6,10 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha1, sha256
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -297,6 +299,16 @@ def test_every_repeated_word_is_a_piece_of_its_own(spark, monkeypatch):
     assert found[1][2] > found[1][3] + 2
 
 
+def test_frequent_words_are_not_looked_up_again_in_tasks(monkeypatch):
+    model, asked = lattice.make_lattice({b"a": 3, b"b ": 4}, 2), []
+    monkeypatch.setattr(model, "words", lambda words: asked.extend(words) or np.full(len(words), -9.0))
+    monkeypatch.setattr(lattice, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    common = {b"ab": (5, -1.0), b"": (2, -0.5)}
+    [rows] = lattice._score(model, common, 10.0)(iter([pd.DataFrame({"doc_id": ["1"], "text": ["ab c AB"]})]))
+    assert asked == [b"c"]
+    assert rows["said"].tolist() == [-2.5] and rows["smaller"][0].tolist() == [-9.0]
+
+
 @pytest.mark.parametrize("version", ["1", "2"])
 def test_archives_convert_with_revisits(spark, tmp_path, version):
     """Made-up records; one payload contains what looks like a record, one URL a space."""
